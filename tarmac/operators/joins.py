@@ -1,0 +1,42 @@
+"""Lookups from facts to dimensions, with a size check before any broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension side is broadcast only when its counted rows stay below this bound; beyond it the
+# planner keeps a shuffled join. Dimensions hold distinct attribute tuples, so they are small in
+# practice, but the bound is what makes the broadcast safe.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark `dim` for broadcast when it has at most `max_rows` rows, else return it unchanged.
+
+    Counting a saved Parquet table reads only file footers, so the check is cheap there.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
+def lookup(fact: DataFrame, dim: DataFrame, fact_cols: Sequence[str], dim_cols: Sequence[str],
+           how: str = "left", null_safe: bool = False) -> DataFrame:
+    """Join `fact` to `dim` on pairs of columns (names may differ); dimension join columns are dropped.
+
+    With `null_safe=False` a null part never matches (SQL `=`); with `null_safe=True` nulls match
+    nulls. Each matching member yields one row, so a key shared by several members multiplies.
+    """
+    renamed = dim
+    tmp = []
+    for i, c in enumerate(dim_cols):
+        t = f"__lk{i}"
+        renamed = renamed.withColumnRenamed(c, t)
+        tmp.append(t)
+    cond = None
+    for fc, t in zip(fact_cols, tmp):
+        e = fact[fc].eqNullSafe(renamed[t]) if null_safe else fact[fc] == renamed[t]
+        cond = e if cond is None else cond & e
+    return fact.join(renamed, cond, how).drop(*tmp)
