@@ -22,6 +22,7 @@ from tarmac.functions import (
 )
 from tarmac.operators.aggregates import TRANSIT, share_of_total
 from tarmac.operators.joins import bounded_broadcast
+from tarmac.plans import sqltext
 from tarmac.plans.base import (
     is_activity,
     monthly_airline_pax,
@@ -283,7 +284,8 @@ def month_coverage_check(spark: SparkSession, source_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("landing_rows")))
     counts = pcount.join(lcount, "date_id", "full_outer")
     bounds = counts.agg(F.min(month_index("date_id")).alias("lo"), F.max(month_index("date_id")).alias("hi"))
-    calendar = bounds.select(index_to_period(F.explode(F.sequence("lo", "hi"))).alias("date_id"))
+    calendar = (bounds.select(F.explode(F.sequence("lo", "hi")).alias("m"))
+                .select(index_to_period("m").alias("date_id")))
     out = calendar.join(counts, "date_id", "left").select(
         "date_id",
         F.coalesce("passenger_rows", F.lit(0)).cast("long").alias("passenger_rows"),
@@ -397,3 +399,194 @@ def approx_heavy_hitter_airlines(spark: SparkSession, source_dir: str, support:
     return (counts.withColumn("r", F.sum("estimated_rows").over(w))
             .where(F.col("estimated_rows") >= F.lit(support) * F.col("r"))
             .select("year", "operating_airline_key", "estimated_rows"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+_N = sqltext.n
+_KEY = sqltext.key("operating_airline_iata_code", "operating_airline")
+_PKEY = sqltext.key("published_airline_iata_code", "published_airline")
+_PAX = sqltext.pax()
+_BASE = f"""base AS (SELECT activity_period::BIGINT AS date_id, {sqltext.year('activity_period')} AS year,
+                    {sqltext.month('activity_period')} AS month, {_KEY} AS k, {_N('geo_region')} AS geo_region,
+                    {_PAX} AS pax FROM passenger_stats),
+monthly AS (SELECT date_id, k AS operating_airline_key, sum(pax)::BIGINT AS passengers_excl_transit
+            FROM base WHERE k IS NOT NULL GROUP BY date_id, k)"""
+
+AIRLINE_MONTHLY_RANK_SQL = f"""WITH {_BASE}
+SELECT *, rank() OVER (PARTITION BY date_id ORDER BY passengers_excl_transit DESC)::BIGINT AS rank_in_month FROM monthly"""
+
+AIRLINE_MOM_GROWTH_SQL = f"""WITH {_BASE}
+SELECT m.date_id, m.operating_airline_key, m.passengers_excl_transit, p.passengers_excl_transit AS prev_month_pax,
+       {sqltext.div('m.passengers_excl_transit - p.passengers_excl_transit', 'p.passengers_excl_transit')} AS mom_growth
+FROM monthly m LEFT JOIN monthly p ON p.operating_airline_key = m.operating_airline_key
+ AND {sqltext.month_index('p.date_id')} = {sqltext.month_index('m.date_id')} - 1"""
+
+YTD_CUMULATIVE_PASSENGERS_SQL = f"""WITH {_BASE}
+SELECT (date_id // 100)::BIGINT AS year, date_id, operating_airline_key, passengers_excl_transit,
+       sum(passengers_excl_transit) OVER (PARTITION BY operating_airline_key, date_id // 100 ORDER BY date_id)::BIGINT
+         AS ytd_passengers
+FROM monthly"""
+
+ROLLING_12M_PASSENGERS_PER_LANDING_SQL = f"""WITH {_BASE},
+lm AS (SELECT activity_period::BIGINT AS date_id, {_KEY} AS k, coalesce(landing_count, 0) AS c FROM landing_stats),
+land AS (SELECT date_id, k AS operating_airline_key, sum(c)::BIGINT AS landings FROM lm WHERE k IS NOT NULL GROUP BY ALL),
+keys AS (SELECT date_id, operating_airline_key FROM monthly UNION SELECT date_id, operating_airline_key FROM land),
+win AS (
+  SELECT k.date_id, k.operating_airline_key,
+         coalesce((SELECT sum(passengers_excl_transit) FROM monthly m WHERE m.operating_airline_key = k.operating_airline_key
+                   AND {sqltext.month_index('m.date_id')} BETWEEN {sqltext.month_index('k.date_id')} - 11
+                   AND {sqltext.month_index('k.date_id')}), 0)::BIGINT AS pax_12m,
+         coalesce((SELECT sum(landings) FROM land l WHERE l.operating_airline_key = k.operating_airline_key
+                   AND {sqltext.month_index('l.date_id')} BETWEEN {sqltext.month_index('k.date_id')} - 11
+                   AND {sqltext.month_index('k.date_id')}), 0)::BIGINT AS landings_12m
+  FROM keys k)
+SELECT *, {sqltext.div('pax_12m', 'landings_12m')} AS passengers_per_landing_12m FROM win"""
+
+PASSENGER_ROLLUP_YEAR_REGION_AIRLINE_SQL = f"""WITH {_BASE},
+b AS (SELECT year, geo_region, k AS operating_airline_key, pax FROM base WHERE k IS NOT NULL)
+SELECT (3 - grouping(year) - grouping(geo_region) - grouping(operating_airline_key))::BIGINT AS grouping_level,
+       year, geo_region, operating_airline_key, sum(pax)::BIGINT AS passengers_excl_transit
+FROM b GROUP BY ROLLUP (year, geo_region, operating_airline_key)"""
+
+TERMINAL_SHARE_OF_MONTH_SQL = f"""WITH s AS (
+  SELECT activity_period::BIGINT AS date_id, {_N('terminal')} AS terminal, {_N('boarding_area')} AS boarding_area,
+         sum({_PAX})::BIGINT AS passengers_excl_transit FROM passenger_stats GROUP BY ALL)
+SELECT *, {sqltext.div('passengers_excl_transit', 'sum(passengers_excl_transit) OVER (PARTITION BY date_id)')}
+         AS share_of_month FROM s"""
+
+TERMINAL_AREA_PEAK_MONTHS_SQL = f"""WITH s AS (
+  SELECT {_N('terminal')} AS terminal, {_N('boarding_area')} AS boarding_area, activity_period::BIGINT AS date_id,
+         sum({_PAX})::BIGINT AS passengers_excl_transit FROM passenger_stats GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY terminal, boarding_area ORDER BY passengers_excl_transit DESC)::BIGINT AS peak_rank
+      FROM s WHERE terminal IS NOT NULL)
+SELECT * FROM r WHERE peak_rank <= 3"""
+
+TRANSIT_SHARE_BY_AIRLINE_SQL = f"""WITH b AS (
+  SELECT {sqltext.year('activity_period')} AS year, {_KEY} AS k, coalesce(passenger_count, 0) AS c,
+         {sqltext.transit('activity_type_code')} AS t FROM passenger_stats),
+s AS (SELECT year, k AS operating_airline_key, sum(CASE WHEN t THEN c ELSE 0 END)::BIGINT AS transit_passengers,
+             sum(c)::BIGINT AS all_passengers FROM b WHERE k IS NOT NULL GROUP BY year, k)
+SELECT *, {sqltext.div('transit_passengers', 'all_passengers')} AS transit_share FROM s"""
+
+CODESHARE_PASSENGERS_SQL = f"""WITH b AS (
+  SELECT {sqltext.year('activity_period')} AS year, {_KEY} AS o, {_PKEY} AS p, {_PAX} AS pax FROM passenger_stats),
+tot AS (SELECT year, o, sum(pax) AS t FROM b WHERE o IS NOT NULL GROUP BY year, o),
+pairs AS (SELECT year, p AS published_airline_key, o AS operating_airline_key, sum(pax)::BIGINT AS passengers_excl_transit
+          FROM b WHERE o IS NOT NULL AND p IS NOT NULL AND o <> p GROUP BY year, p, o)
+SELECT pairs.*, {sqltext.div('passengers_excl_transit', 'tot.t')} AS share_of_operator
+FROM pairs JOIN tot ON tot.year = pairs.year AND tot.o = pairs.operating_airline_key"""
+
+LOW_FARE_SHARE_BY_YEAR_SQL = f"""WITH s AS (
+  SELECT {sqltext.year('activity_period')} AS year,
+         sum(CASE WHEN coalesce({_N('price_category_code')} = 'LOW FARE', false) THEN {_PAX} ELSE 0 END)::BIGINT
+           AS low_fare_passengers,
+         sum({_PAX})::BIGINT AS total_passengers FROM passenger_stats GROUP BY ALL)
+SELECT *, {sqltext.div('low_fare_passengers', 'total_passengers')} AS low_fare_share FROM s"""
+
+ENPLANED_DEPLANED_BALANCE_SQL = f"""WITH b AS (
+  SELECT activity_period::BIGINT AS date_id, {_KEY} AS k, coalesce(passenger_count, 0) AS c,
+         {_N('activity_type_code')} AS a FROM passenger_stats),
+s AS (SELECT date_id, k AS operating_airline_key,
+             sum(CASE WHEN a = 'ENPLANED' THEN c ELSE 0 END)::BIGINT AS enplaned,
+             sum(CASE WHEN a = 'DEPLANED' THEN c ELSE 0 END)::BIGINT AS deplaned FROM b WHERE k IS NOT NULL GROUP BY date_id, k)
+SELECT *, enplaned - deplaned AS net_enplaned FROM s"""
+
+AIRLINE_SHARE_OF_REGION_SQL = f"""WITH {_BASE},
+s AS (SELECT year, geo_region, k AS operating_airline_key, sum(pax)::BIGINT AS passengers_excl_transit
+      FROM base WHERE k IS NOT NULL GROUP BY year, geo_region, k)
+SELECT *, {sqltext.div('passengers_excl_transit', 'sum(passengers_excl_transit) OVER (PARTITION BY year, geo_region)')}
+         AS share_of_region FROM s"""
+
+AIRLINE_MARKET_CONCENTRATION_SQL = f"""WITH {_BASE},
+y AS (SELECT year, k, sum(pax) AS p FROM base WHERE k IS NOT NULL GROUP BY year, k),
+r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY p DESC, k) AS rn FROM y),
+t AS (SELECT year, sum(p)::BIGINT AS total_passengers, count(*) FILTER (WHERE p > 0)::BIGINT AS airlines,
+             sum(p::DOUBLE * p::DOUBLE) AS sq FROM y GROUP BY year)
+SELECT t.year, t.total_passengers, t.airlines,
+       CASE WHEN t.total_passengers <> 0 THEN t.sq / (t.total_passengers::DOUBLE * t.total_passengers::DOUBLE) END AS hhi,
+       r.k AS top_airline_key, {sqltext.div('r.p', 't.total_passengers')} AS top_share
+FROM t JOIN r ON r.year = t.year AND r.rn = 1"""
+
+SEASONALITY_INDEX_BY_REGION_SQL = f"""WITH s AS (
+  SELECT {sqltext.year('activity_period')} AS year, {sqltext.month('activity_period')} AS month,
+         {_N('geo_region')} AS geo_region, sum({_PAX}) AS s FROM passenger_stats GROUP BY ALL),
+a AS (SELECT geo_region, month, avg(s)::DOUBLE AS avg_monthly_passengers FROM s GROUP BY ALL)
+SELECT *, {sqltext.div('avg_monthly_passengers', 'avg(avg_monthly_passengers) OVER (PARTITION BY geo_region)')}
+         AS seasonality_index FROM a"""
+
+AIRLINE_SERVICE_SPAN_SQL = f"""WITH p AS (
+  SELECT {_KEY} AS k, activity_period::BIGINT AS p FROM passenger_stats
+  UNION SELECT {_KEY}, activity_period::BIGINT FROM landing_stats),
+s AS (SELECT k AS operating_airline_key, min(p) AS first_period, max(p) AS last_period, count(*)::BIGINT AS active_months
+      FROM p WHERE k IS NOT NULL GROUP BY k)
+SELECT *, ({sqltext.month_index('last_period')} - {sqltext.month_index('first_period')} + 1)::BIGINT AS span_months,
+       ({sqltext.month_index('last_period')} - {sqltext.month_index('first_period')} + 1 - active_months)::BIGINT AS gap_months
+FROM s"""
+
+MONTH_COVERAGE_CHECK_SQL = f"""WITH pc AS (SELECT activity_period::BIGINT AS d, count(*) AS n FROM passenger_stats GROUP BY 1),
+lc AS (SELECT activity_period::BIGINT AS d, count(*) AS n FROM landing_stats GROUP BY 1),
+b AS (SELECT min(m) AS lo, max(m) AS hi FROM (SELECT {sqltext.month_index('d')} AS m FROM pc
+                                              UNION ALL SELECT {sqltext.month_index('d')} FROM lc)),
+cal AS (SELECT ((i // 12) * 100 + i % 12 + 1)::BIGINT AS date_id FROM b, range(b.lo, b.hi + 1) AS t(i))
+SELECT cal.date_id, coalesce(pc.n, 0)::BIGINT AS passenger_rows, coalesce(lc.n, 0)::BIGINT AS landing_rows,
+       CASE WHEN coalesce(pc.n, 0) > 0 AND coalesce(lc.n, 0) > 0 THEN 'complete'
+            WHEN coalesce(lc.n, 0) > 0 THEN 'passengers_missing'
+            WHEN coalesce(pc.n, 0) > 0 THEN 'landings_missing' ELSE 'both_missing' END AS status
+FROM cal LEFT JOIN pc ON pc.d = cal.date_id LEFT JOIN lc ON lc.d = cal.date_id"""
+
+LANDED_WEIGHT_PER_LANDING_BY_MODEL_SQL = f"""SELECT {sqltext.year('activity_period')} AS year,
+       {_N('aircraft_manufacturer')} AS aircraft_manufacturer, {_N('aircraft_model')} AS aircraft_model,
+       sum(landing_count)::BIGINT AS landings, sum(total_landed_weight)::BIGINT AS landed_weight,
+       {sqltext.div('sum(total_landed_weight) FILTER (WHERE landing_count IS NOT NULL AND total_landed_weight IS NOT NULL)',
+                    'sum(landing_count) FILTER (WHERE landing_count IS NOT NULL AND total_landed_weight IS NOT NULL)')}
+         AS weight_per_landing
+FROM landing_stats GROUP BY ALL"""
+
+AIRLINE_FLEET_MIX_SHARE_SQL = f"""WITH b AS (
+  SELECT {sqltext.year('activity_period')} AS year, {_KEY} AS k,
+         CASE WHEN {_N('aircraft_body_type')} IN ('WIDE-BODY', 'NARROW-BODY') THEN {_N('aircraft_body_type')} ELSE 'OTHER' END
+           AS body_bucket, coalesce(landing_count, 0) AS c FROM landing_stats),
+s AS (SELECT year, k AS operating_airline_key, body_bucket, sum(c)::BIGINT AS landings FROM b WHERE k IS NOT NULL
+      GROUP BY year, k, body_bucket)
+SELECT *, {sqltext.div('landings', 'sum(landings) OVER (PARTITION BY year, operating_airline_key)')} AS share_of_airline
+FROM s"""
+
+IMPUTE_MISSING_LANDED_WEIGHT_SQL = f"""WITH b AS (
+  SELECT record_id, landing_count, total_landed_weight, {_N('aircraft_manufacturer')} AS mf, {_N('aircraft_model')} AS md
+  FROM landing_stats),
+r AS (SELECT mf, md, sum(total_landed_weight)::DOUBLE / sum(landing_count)::DOUBLE AS rate FROM b
+      WHERE landing_count IS NOT NULL AND total_landed_weight IS NOT NULL AND landing_count > 0 GROUP BY mf, md)
+SELECT b.record_id, b.landing_count, round(b.landing_count * r.rate)::BIGINT AS imputed_weight
+FROM b LEFT JOIN r ON r.mf IS NOT DISTINCT FROM b.mf AND r.md IS NOT DISTINCT FROM b.md
+WHERE b.total_landed_weight IS NULL"""
+
+LANDINGS_FROM_PASSENGERS_REGRESSION_SQL = f"""WITH {_BASE},
+lm AS (SELECT activity_period::BIGINT AS date_id, {_KEY} AS k, coalesce(landing_count, 0) AS c FROM landing_stats),
+land AS (SELECT date_id, k, sum(c) AS y FROM lm WHERE k IS NOT NULL GROUP BY ALL),
+pts AS (SELECT m.operating_airline_key, m.passengers_excl_transit::DOUBLE AS x, l.y::DOUBLE AS y
+        FROM monthly m JOIN land l ON l.date_id = m.date_id AND l.k = m.operating_airline_key),
+f AS (SELECT operating_airline_key, count(*)::BIGINT AS n, var_pop(x) AS vx, var_pop(y) AS vy, covar_pop(x, y) AS cxy,
+             avg(x) AS mx, avg(y) AS my FROM pts GROUP BY ALL)
+SELECT operating_airline_key, n, cxy / vx AS slope, my - (cxy / vx) * mx AS intercept,
+       CASE WHEN vy > 0 THEN (cxy * cxy) / (vx * vy) END AS r_squared
+FROM f WHERE n >= 3 AND vx > 0"""
+
+MONTHLY_PASSENGER_ANOMALIES_SQL = f"""WITH {_BASE},
+mi AS (SELECT operating_airline_key, {sqltext.month_index('date_id')} AS m, passengers_excl_transit FROM monthly),
+span AS (SELECT operating_airline_key, min(m) AS first_m, max(m) AS last_m FROM mi GROUP BY 1),
+cal AS (SELECT s.operating_airline_key, s.first_m, t.m FROM span s, range(s.first_m, s.last_m + 1) AS t(m)),
+dense AS (SELECT cal.*, mi.passengers_excl_transit, coalesce(mi.passengers_excl_transit, 0)::DOUBLE AS x
+          FROM cal LEFT JOIN mi USING (operating_airline_key, m)),
+st AS (SELECT *, avg(x) OVER w AS trailing_mean, stddev_pop(x) OVER w AS trailing_sd FROM dense
+       WINDOW w AS (PARTITION BY operating_airline_key ORDER BY m ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)),
+z AS (SELECT *, CASE WHEN trailing_sd <> 0 THEN (passengers_excl_transit - trailing_mean) / trailing_sd END AS z_score
+      FROM st WHERE passengers_excl_transit IS NOT NULL AND m >= first_m + 12)
+SELECT ((m // 12) * 100 + m % 12 + 1)::BIGINT AS date_id, operating_airline_key, passengers_excl_transit::BIGINT
+         AS passengers_excl_transit, trailing_mean, trailing_sd, z_score
+FROM z WHERE abs(z_score) > 3"""
+
+APPROX_HEAVY_HITTER_AIRLINES_SQL = f"""WITH {_BASE},
+c AS (SELECT year, k AS operating_airline_key, count(*)::BIGINT AS estimated_rows FROM base WHERE k IS NOT NULL GROUP BY 1, 2)
+SELECT year, operating_airline_key, estimated_rows FROM (
+  SELECT *, sum(estimated_rows) OVER (PARTITION BY year) AS r FROM c) WHERE estimated_rows >= 0.02 * r"""
