@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -68,3 +69,69 @@ class TableStore:
         n = self.load(name, layer).count()
         self.row_counts[name] = n
         return n
+
+
+class SegmentedTable:
+    """A month-partitioned table refreshed incrementally, with a watermark committed alongside.
+
+    Data lives in segments, `segments/seg=s<n>/date_id=<yyyyMM>/`; a refresh writes one new segment
+    holding only the months it touched. A commit record, `commits/commit=<n>/`, maps every month to
+    the segment holding its current rows and stores the watermark. The record is written last, so
+    a run stopped before it leaves the previous state (months and watermark) in force, and the next
+    run redoes the work; untouched months are never rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "date_id"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/commits")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+
+    def last_commit(self) -> int | None:
+        commits = self._commits()
+        return None if commits is None else commits.agg(F.max("commit")).first()[0]
+
+    def state(self) -> tuple[DataFrame | None, object]:
+        """(month -> segment map of the last commit, watermark) or (None, None) before the first commit."""
+        n = self.last_commit()
+        if n is None:
+            return None, None
+        m = self._commits().where(F.col("commit") == n)
+        return m.select(F.col(self.key).cast("long").alias(self.key), "seg"), m.agg(F.max("watermark")).first()[0]
+
+    def read(self) -> DataFrame:
+        """The current rows: each month read from the segment its last commit names."""
+        mapping, _ = self.state()
+        if mapping is None:
+            raise ValueError(f"no committed state under {self.root}")
+        data = self.spark.read.parquet(f"{self.root}/segments")
+        data = data.withColumn(self.key, F.col(self.key).cast("long"))
+        cols = [c for c in data.columns if c not in ("seg",)]
+        return data.join(F.broadcast(mapping), [self.key, "seg"], "left_semi").select(*cols)
+
+    def commit(self, rows: DataFrame, watermark, months: DataFrame | None = None) -> None:
+        """Write `rows` (whole months) as a new segment, then commit it with the new watermark.
+
+        `months` lists the months this segment replaces (default: the months present in `rows`); a
+        listed month without rows becomes empty.
+        """
+        last = self.last_commit()
+        n = 0 if last is None else last + 1
+        seg = f"s{n:08d}"
+        rows.write.mode("errorifexists").partitionBy(self.key).parquet(f"{self.root}/segments/seg={seg}")
+        if months is None:
+            months = self.spark.read.parquet(f"{self.root}/segments/seg={seg}").select(self.key)
+        touched = months.select(F.col(self.key).cast("long").alias(self.key)).distinct()
+        new_map = touched.withColumn("seg", F.lit(seg))
+        old_map, _ = self.state()
+        if old_map is not None:
+            new_map = old_map.join(touched, self.key, "left_anti").unionByName(new_map)
+        record = new_map.withColumn("watermark", F.lit(watermark).cast("timestamp"))
+        record.write.mode("errorifexists").parquet(f"{self.root}/commits/commit={n}")

@@ -71,3 +71,11 @@ def test_quantiles_within_rank_window(spark, small_dir):
             first = vals.index(value) + 1
             last = n - vals[::-1].index(value)
             assert first - window <= target <= last + window
+
+
+@pytest.mark.parametrize("where", ["small_dir", "odd_dir"])
+def test_identity_components_match_reference_sql(spark, request, where):
+    from tarmac.plans import identity
+    source = request.getfixturevalue(where)
+    assert_same(identity.airline_identity_components(spark, source), duck(source),
+                identity.AIRLINE_IDENTITY_COMPONENTS_SQL)
