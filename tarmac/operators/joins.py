@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark `dim` for broadcast when it has at most `max_rows` rows, else return it unchanged.
 
-    Counting a saved Parquet table reads only file footers, so the check is cheap there.
+    The count stops at `max_rows + 1` rows, and its outcome is remembered per plan (by semantic
+    hash), so a dimension looked up many times is checked once.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    key = (dim.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = dim.limit(max_rows + 1).count() <= max_rows
+        if len(_checked) > 4096:
+            _checked.clear()
+        _checked[key] = small
+    return F.broadcast(dim) if small else dim
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_cols: Sequence[str], dim_cols: Sequence[str],

@@ -125,7 +125,9 @@ class SegmentedTable:
         last = self.last_commit()
         n = 0 if last is None else last + 1
         seg = f"s{n:08d}"
-        rows.write.mode("errorifexists").partitionBy(self.key).parquet(f"{self.root}/segments/seg={seg}")
+        # one shuffle on the month key gives each month's directory its own files, not one file per task
+        (rows.repartition(self.key).write.mode("errorifexists").partitionBy(self.key)
+         .parquet(f"{self.root}/segments/seg={seg}"))
         if months is None:
             months = self.spark.read.parquet(f"{self.root}/segments/seg={seg}").select(self.key)
         touched = months.select(F.col(self.key).cast("long").alias(self.key)).distinct()
