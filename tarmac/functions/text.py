@@ -20,8 +20,14 @@ def _col(c: Column | str) -> Column:
 
 
 def normalize(c: Column | str) -> Column:
-    """Trim outer Unicode white space, then upper-case; inner spaces stay and null stays null."""
-    return F.upper(F.btrim(_col(c), F.lit(WHITESPACE)))
+    """Trim outer Unicode white space, then upper-case; inner spaces stay and null stays null.
+
+    The trim with a character set runs only where the first or last character is white space.
+    """
+    x = _col(c)
+    edge = list(WHITESPACE)
+    needs_trim = F.substring(x, 1, 1).isin(edge) | F.substring(x, -1, 1).isin(edge)
+    return F.upper(F.when(needs_trim, F.btrim(x, F.lit(WHITESPACE))).otherwise(x))
 
 
 def alphanumeric(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # A dimension side is broadcast only when its counted rows stay below this bound; beyond it the
 # planner keeps a shuffled join. Dimensions hold distinct attribute tuples, so they are small in
 # practice, but the bound is what makes the broadcast safe.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 250_000
 
 
 _checked: dict[tuple[int, int], bool] = {}

@@ -394,7 +394,7 @@ def approx_heavy_hitter_airlines(spark: SparkSession, source_dir: str, support:
     is one small counter per group; exact counts satisfy the stated error bound.
     """
     rows = passenger_rows(feeds.passengers(spark, source_dir))
-    counts = rows.groupBy("year", "operating_airline_key").agg(F.count(F.lit(1)).cast("long").alias("estimated_rows"))
+    counts = rows.groupBy("year", "operating_airline_key").agg(F.sum("rows").cast("long").alias("estimated_rows"))
     w = Window.partitionBy("year")
     return (counts.withColumn("r", F.sum("estimated_rows").over(w))
             .where(F.col("estimated_rows") >= F.lit(support) * F.col("r"))

@@ -32,13 +32,21 @@ def published_key() -> Column:
 
 
 def passenger_rows(pax: DataFrame, keep_null_key: bool = False) -> DataFrame:
-    """One row per raw passenger line: date_id, year, month, operating key, pax (non-transit)."""
-    out = pax.select(
+    """Passenger lines summed on their raw period, operating carrier and activity: date_id, year,
+    month, operating key, pax (non-transit passengers, null counts as 0) and rows (line count).
+
+    Summing on raw values first means the key and activity rules run once per distinct raw
+    combination, not once per line; consumers sum `pax` and `rows` further.
+    """
+    pre = pax.groupBy("activity_period", "operating_airline_iata_code", "operating_airline", "activity_type_code").agg(
+        F.sum(F.coalesce(F.col("passenger_count"), F.lit(0))).alias("p"), F.count(F.lit(1)).alias("rows"))
+    out = pre.select(
         F.col("activity_period").cast("long").alias("date_id"),
         period_year("activity_period").alias("year"),
         period_month("activity_period").alias("month"),
         operating_key().alias("operating_airline_key"),
-        non_transit_pax().alias("pax"),
+        F.when(is_activity(TRANSIT), F.lit(0)).otherwise(F.col("p")).cast("long").alias("pax"),
+        "rows",
     )
     return out if keep_null_key else out.where(F.col("operating_airline_key").isNotNull())
 

@@ -16,7 +16,7 @@ from tarmac.operators.aggregates import sum_excluding
 from tarmac.operators.joins import bounded_broadcast
 from tarmac.plans import sqltext
 from tarmac.plans.base import is_activity, operating_key, published_key
-from tarmac.plans.warehouse import AIRCRAFT_PARTS
+from tarmac.plans.warehouse import AIRCRAFT_PARTS, raw_groups
 from tarmac.sources import feeds
 from tarmac.sources.store import TableStore, new_run_dir
 
@@ -54,18 +54,28 @@ def _common(df: DataFrame) -> list:
     ]
 
 
+_RAW_COMMON = ["activity_period", "operating_airline_iata_code", "operating_airline", "published_airline_iata_code",
+               "published_airline", "geo_summary", "geo_region"]
+_PASSENGER_EXTRA = ["terminal", "boarding_area", "activity_type_code", "price_category_code"]
+
+
 def passenger_grain(pax: DataFrame) -> DataFrame:
-    """Conformed passenger fact rows: one per distinct normalised combination, counts summed."""
-    keys = _common(pax) + [normalize(c).alias(c) for c in
-                           ["terminal", "boarding_area", "activity_type_code", "price_category_code"]]
-    return pax.groupBy(*keys).agg(F.sum("passenger_count").cast("long").alias("passenger_count"))
+    """Conformed passenger fact rows: one per distinct normalised combination, counts summed.
+
+    Rows are first summed on their raw values, then conformed and summed again (see raw_groups).
+    """
+    pre = raw_groups(pax, _RAW_COMMON + _PASSENGER_EXTRA, ["passenger_count"])
+    keys = _common(pre) + [normalize(c).alias(c) for c in _PASSENGER_EXTRA]
+    return pre.groupBy(*keys).agg(F.sum("passenger_count").cast("long").alias("passenger_count"))
 
 
 def landings_grain(land: DataFrame) -> DataFrame:
     """Conformed landings fact rows: one per distinct normalised combination, measures summed."""
-    keys = _common(land) + [normalize(c).alias(c) for c in AIRCRAFT_PARTS]
-    return land.groupBy(*keys).agg(F.sum("landing_count").cast("long").alias("landing_count"),
-                                   F.sum("total_landed_weight").cast("long").alias("total_landed_weight"))
+    measures = ["landing_count", "total_landed_weight"]
+    pre = raw_groups(land, _RAW_COMMON + AIRCRAFT_PARTS, measures)
+    keys = _common(pre) + [normalize(c).alias(c) for c in AIRCRAFT_PARTS]
+    return pre.groupBy(*keys).agg(F.sum("landing_count").cast("long").alias("landing_count"),
+                                  F.sum("total_landed_weight").cast("long").alias("total_landed_weight"))
 
 
 def _members_of(grain: DataFrame, members: dict) -> dict[str, DataFrame]:
@@ -121,16 +131,18 @@ KPI_GRAIN = ["date_id", "operating_airline_key", "geo_summary", "geo_region"]
 
 def kpi_sides(pax: DataFrame, land: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Non-transit passengers and landings per (period, airline key, geo), null airline keys dropped."""
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.select(F.col("activity_period").cast("long").alias("date_id"),
-                         operating_key().alias("operating_airline_key"),
-                         normalize("geo_summary").alias("geo_summary"), normalize("geo_region").alias("geo_region"),
-                         *[c for c in df.columns if c in ("passenger_count", "activity_type_code", "landing_count")])
-
-    p = (keyed(pax).where(F.col("operating_airline_key").isNotNull()).groupBy(*KPI_GRAIN)
+    def keyed(df: DataFrame, extra: list[str], measure: str) -> DataFrame:
+        pre = raw_groups(df, ["activity_period", "operating_airline_iata_code", "operating_airline", "geo_summary",
+                              "geo_region", *extra], [measure])
+        return pre.select(F.col("activity_period").cast("long").alias("date_id"),
+                          operating_key().alias("operating_airline_key"),
+                          normalize("geo_summary").alias("geo_summary"), normalize("geo_region").alias("geo_region"),
+                          *extra, measure)
+
+    p = (keyed(pax, ["activity_type_code"], "passenger_count").where(F.col("operating_airline_key").isNotNull()).groupBy(*KPI_GRAIN)
          .agg(sum_excluding(F.col("passenger_count"), is_activity("THRU / TRANSIT")).cast("long")
               .alias("passengers_excl_transit")))
-    lnd = (keyed(land).where(F.col("operating_airline_key").isNotNull()).groupBy(*KPI_GRAIN)
+    lnd = (keyed(land, [], "landing_count").where(F.col("operating_airline_key").isNotNull()).groupBy(*KPI_GRAIN)
            .agg(F.sum("landing_count").cast("long").alias("landings")))
     return p, lnd
 
