@@ -27,7 +27,7 @@ EMEA = "EMEA (EUROPE+MIDDLE EAST)"
 
 def scd1_airline_rename(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 1: overwrite airline names from the rename feed; the last rename of a key wins."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse(spark, source_dir, save_raw=False)
     demo = wh.store.save(wh.table("dim_airline"), "demo_scd1_airline_start")
     renames = feeds.read_table(spark, source_dir, "airline_renames")
     changed = scd1_apply(demo, renames, "airline_key", "airline_name", "new_name",
@@ -59,7 +59,7 @@ def _region_history(wh: Warehouse, source_dir: str) -> DataFrame:
 
 def scd2_geo_region_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 history of regions: every dated change closes the current version and opens a new one."""
-    return _region_history(Warehouse(spark, source_dir), source_dir)
+    return _region_history(Warehouse(spark, source_dir, save_raw=False), source_dir)
 
 
 def scd2_region_replay_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def scd2_region_replay_idempotent(spark: SparkSession, source_dir: str) -> DataF
     the change's region; on a rerun after a stop every change is skipped and nothing changes. The
     new snapshot is saved under a new name, so the old one stays until the new one is complete.
     """
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse(spark, source_dir, save_raw=False)
     history = _region_history(wh, source_dir)
     changes = region_changes_by_member(wh.table("dim_geo"), feeds.read_table(spark, source_dir, "region_changes"))
     done = history.select("geo_id", F.col("effective_start_date").alias("effective_date"),
@@ -83,7 +83,7 @@ def scd2_region_replay_idempotent(spark: SparkSession, source_dir: str) -> DataF
 
 def scd2_emea_restatement_demo(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
     """Move every member with region exactly 'EUROPE' to the EMEA region as of `as_of`."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse(spark, source_dir, save_raw=False)
     geo = wh.table("dim_geo")
     start = wh.store.save(geo_history_start(geo), "demo_scd2_geo_start")
     staged = wh.store.save(geo.where(F.col("geo_region") == "EUROPE").select(
@@ -94,7 +94,7 @@ def scd2_emea_restatement_demo(spark: SparkSession, source_dir: str, as_of: dt.d
 
 def scd3_terminal_boarding_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 3: keep the current and the previous boarding area of every terminal member."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse(spark, source_dir, save_raw=False)
     term = wh.table("dim_terminal")
     demo = wh.store.save(term.select("terminal_id", "terminal", F.col("boarding_area").alias("current_boarding_area"),
                                      F.lit(None).cast("string").alias("previous_boarding_area")),
@@ -116,7 +116,7 @@ def passengers_by_region_as_of(spark: SparkSession, source_dir: str) -> DataFram
     Passenger rows are first summed to (month, summary, region); only those few rows meet the
     history, joined by member values and filtered to the version whose interval holds the month.
     """
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse(spark, source_dir, save_raw=False)
     history = _region_history(wh, source_dir)
     pax = feeds.passengers(spark, source_dir)
     monthly = pax.groupBy(

@@ -51,8 +51,12 @@ class TableStore:
 
     def save(self, df: DataFrame, name: str, layer: str = "core",
              partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table `name` of `layer` with `df` and return the saved table."""
-        writer = df.write.mode("overwrite")
+        """Write table `name` of `layer` and return the saved table.
+
+        A run folder holds each table once; writing never replaces existing files, so a table
+        name that already exists under the root is an error rather than a silent overwrite.
+        """
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name, layer))
