@@ -1,5 +1,3 @@
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +7,12 @@ from tests.oracle import assert_same, duck, rows_of_spark
 
 
 def stage(spark, df, landing, slices):
-    """Write `df` as arrival-ordered files, one per slice of load time (test input staging)."""
-    bucket = F.ntile(slices).over(__import__("pyspark.sql").sql.Window.orderBy("data_loaded_at", "record_id"))
-    tagged = df.withColumn("__s", bucket)
-    for i in range(1, slices + 1):
+    """Write `df` as arrival-ordered files, `slices` spans of load years, oldest first (test input staging)."""
+    years = df.select(F.min(F.year("data_loaded_at")), F.max(F.year("data_loaded_at"))).first()
+    lo, hi = years[0], years[1]
+    width = max(1, (hi - lo + slices) // slices)
+    tagged = df.withColumn("__s", F.floor((F.year("data_loaded_at") - lo) / width))
+    for i in range(0, (hi - lo) // width + 1):
         tagged.where(F.col("__s") == i).drop("__s").coalesce(1).write.mode("append").parquet(landing)
 
 
