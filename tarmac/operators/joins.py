@@ -16,16 +16,20 @@ BROADCAST_MAX_ROWS = 250_000
 _checked: dict[tuple[int, int], bool] = {}
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark `dim` for broadcast when it has at most `max_rows` rows, else return it unchanged.
 
-    The count stops at `max_rows + 1` rows, and its outcome is remembered per plan (by semantic
-    hash), so a dimension looked up many times is checked once.
+    `bounded_by` names a table with at least as many rows as `dim` (a projection or grouping of it
+    can only have fewer); its row count is checked instead, which lets one check serve every side
+    derived from the same saved dimension. The count stops at `max_rows + 1` rows, and its outcome
+    is remembered per plan (by semantic hash).
     """
-    key = (dim.semanticHash(), max_rows)
+    probe = dim if bounded_by is None else bounded_by
+    key = (probe.semanticHash(), max_rows)
     small = _checked.get(key)
     if small is None:
-        small = dim.limit(max_rows + 1).count() <= max_rows
+        small = probe.limit(max_rows + 1).count() <= max_rows
         if len(_checked) > 4096:
             _checked.clear()
         _checked[key] = small
