@@ -79,3 +79,11 @@ def test_identity_components_match_reference_sql(spark, request, where):
     source = request.getfixturevalue(where)
     assert_same(identity.airline_identity_components(spark, source), duck(source),
                 identity.AIRLINE_IDENTITY_COMPONENTS_SQL)
+
+
+@pytest.mark.parametrize("where", ["small_dir", "odd_dir"])
+def test_identity_kpi_trend_matches_reference_sql(spark, request, where):
+    from tarmac.plans import identity
+    source = request.getfixturevalue(where)
+    assert_same(identity.airline_identity_kpi_trend(spark, source), duck(source),
+                identity.AIRLINE_IDENTITY_KPI_TREND_SQL, digits=7)
