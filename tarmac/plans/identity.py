@@ -25,6 +25,7 @@ _CODE, _NAME = "0", "1"
 
 
 def airline_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct (code, name) pair with its identity: the connected group of codes and names it belongs to."""
     pairs = (airline_pairs(feeds.passengers(spark, source_dir)).unionByName(airline_pairs(feeds.landings(spark, source_dir)))
              .select(F.nullif(F.col("code"), F.lit("")).alias("airline_code"), F.col("name").alias("airline_name"))
              .where(F.col("airline_name").isNotNull()).distinct())

@@ -31,6 +31,7 @@ def late_arrival_split(pax: DataFrame, allowed_lateness_days: int = 90) -> DataF
 
 
 def late_arrival_cutoff(spark: SparkSession, source_dir: str, allowed_lateness_days: int = 90) -> DataFrame:
+    """Monthly passengers split into on-time and late rows for a lateness allowance (default 90 days)."""
     return late_arrival_split(feeds.passengers(spark, source_dir), allowed_lateness_days)
 
 
