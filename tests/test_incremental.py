@@ -52,3 +52,15 @@ def test_kpi_refresh_with_late_watermark_touches_nothing(spark, small_dir, tmp_p
     incremental.refresh_kpi(table, pax, land, late)
     incremental.refresh_kpi(table, pax, land, late)
     assert table.last_commit() == 0
+
+
+def test_touched_month_without_rows_is_emptied(spark, tmp_path):
+    table = SegmentedTable(spark, str(tmp_path / "t"))
+    first = spark.createDataFrame([(202301, "a", 1), (202302, "b", 2)], "date_id long, k string, v long")
+    table.commit(first, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+    empty = spark.createDataFrame([], "date_id long, k string, v long")
+    months = spark.createDataFrame([(202301,)], "date_id long")
+    table.commit(empty, dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc), months=months)
+    rows = sorted(tuple(r) for r in table.read().select("date_id", "k", "v").collect())
+    assert rows == [(202302, "b", 2)]
+    assert table.state()[1].astimezone(dt.timezone.utc) == dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
