@@ -24,9 +24,9 @@ def same(a, b):
 def test_passenger_stream_equals_batch_and_survives_restart(spark, odd_dir, tmp_path):
     pax = feeds.passengers(spark, odd_dir)
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    ordered = pax.orderBy("data_loaded_at")
-    half = ordered.limit(pax.count() // 2)
-    rest = ordered.subtract(half)
+    middle = pax.select(F.percentile_approx(F.unix_micros("data_loaded_at"), 0.5)).first()[0]
+    early = F.unix_micros("data_loaded_at") <= F.lit(middle)
+    half, rest = pax.where(early), pax.where(~early)
     stage(spark, half, landing, 2)
     ingest.ingest_passengers(spark, landing, out, ck)
     stage(spark, rest, landing, 2)
