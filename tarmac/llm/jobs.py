@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import chat, compression_classifier, decontamination, packing, sharding, simhash
+from tarmac.llm import chat, compression_classifier, decontamination, line_dedup, packing, sharding, simhash
 from tarmac.llm.tables import table
 
 QUALITY_THRESHOLD = 0.7
@@ -48,6 +48,12 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def unique_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leave out of every document the lines that repeat an earlier line of the corpus, exactly or within one edit."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs, removed="n_removed_lines")
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shuffle all documents uniformly into 24 shards whose row counts differ by one at most."""
     raw = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
