@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import chat, compression_classifier, decontamination, line_dedup, packing, sharding, simhash
+from tarmac.llm import chat, compression_classifier, decontamination, line_dedup, ngram_rules, packing, phrase_dedup, sharding, simhash, window_dedup
 from tarmac.llm.tables import table
 
 QUALITY_THRESHOLD = 0.7
@@ -32,6 +32,20 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 
 
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge every document by counting rules and by how much its n-grams resemble those of documents labelled good."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    ratios = ngram_rules.fit_ratios(docs, table(spark, source_dir, "labels").where("quality = 1"))
+    return ngram_rules.judge(docs, ratios).drop("text")
+
+
+def unique_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove from every document the 50-byte strings that an earlier document has."""
+    found = phrase_dedup.without_repeated_strings(table(spark, source_dir, "documents"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the benchmark texts' ten-word windows in every document, with the words hit and the items found."""
     index = decontamination.build_index(table(spark, source_dir, "documents"))
@@ -62,6 +76,12 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def unique_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove from every document the 20-word windows that occur earlier in the corpus."""
+    found = window_dedup.without_repeated_windows(table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def chat_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Render every logged conversation that isn't the beginning, or a copy, of another."""
     return chat.rendered(chat.maximal_conversations(table(spark, source_dir, "conversations")))
