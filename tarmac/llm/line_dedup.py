@@ -89,7 +89,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     probes = F.filter(F.array(*(p["key"] for p in _probes(F.col("line"), edits, list(range(edits + 1))))), F.isnotnull)
     filed = lines.select("hash", F.explode(probes).alias("key")).repartition("key")
     shared = filed.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least <> most").select("key")
-    meeting = filed.join(shared, "key", "left_semi").select("hash").distinct()
+    # keys are unique in `shared`; unlike a semi-join, this join leaves the exchange of `filed` as it is, for both to use
+    meeting = filed.join(shared, "key").select("hash").distinct()
     first = saved(lines.groupBy("hash").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
                   .join(meeting.withColumn("meets", F.lit(True)), "hash", "left"), "line-classes")
     places = first.where("meets").select("hash", F.col("first.row").alias("row"), F.col("first.at").alias("at"))
