@@ -1,6 +1,6 @@
 """Benchmark decontamination with a positional inverted index of the training texts.
 
-The index is built once and stored: each of its rows covers a few megabytes of documents and lists,
+The index is built once and stored: each of its rows covers about a megabyte of documents and lists,
 for every term in them, the positions at which it stands. A search takes the test texts' windows of
 consecutive words, starts from each window's rarest term, and intersects the other terms' lists,
 shifted by their offsets, with its positions. What remains are exact phrase matches; windows whose
@@ -31,7 +31,7 @@ def _terms(text: bytes) -> np.ndarray:
     return words_of(np.frombuffer(text, np.uint8), _WORD, _FOLDED)[2]
 
 
-def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = 4_000_000) -> DataFrame:
+def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = 1_000_000) -> DataFrame:
     """The stored index: one row per block of documents of about `block_bytes` of text.
 
     Columns: block, doc_ids, doc_ends (word count up to each document's end), terms (sorted 64-bit hashes),
