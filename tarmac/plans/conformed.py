@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import normalize, period_month, period_year, safe_divide, surrogate_key
 from tarmac.operators.aggregates import sum_excluding
-from tarmac.operators.joins import bounded_broadcast
 from tarmac.plans import sqltext
 from tarmac.plans.base import is_activity, operating_key, published_key
 from tarmac.plans.warehouse import AIRCRAFT_PARTS, raw_groups
@@ -100,7 +99,7 @@ def _attributes(fact: DataFrame, dims: dict[str, DataFrame], members: dict, meas
         d = dims[tag]
         renamed = d.select(F.col("member_id").alias(id_col),
                            *[F.col(p).alias(c) for p, c in zip([x for x in d.columns if x != "member_id"], cols)])
-        out = out.join(bounded_broadcast(renamed), id_col, "left")
+        out = out.join(renamed, id_col, "left")
     attrs = [c for _, (_, cols) in members.items() for c in cols]
     return out.select("date_id", *attrs, *measures)
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tarmac.functions import normalize, period_month, period_year, safe_divide
 from tarmac.operators.aggregates import sum_excluding
 from tarmac.operators.graph import connected_components
-from tarmac.operators.joins import bounded_broadcast
 from tarmac.plans.base import is_activity
 from tarmac.plans import sqltext
 from tarmac.plans.warehouse import airline_pairs
@@ -80,7 +79,7 @@ def airline_identity_kpi_trend(spark: SparkSession, source_dir: str) -> DataFram
         keyed = pre.select(F.col("activity_period").cast("long").alias("date_id"),
                            F.nullif(normalize("operating_airline_iata_code"), F.lit("")).alias("code"),
                            normalize("operating_airline").alias("name"), *extra, "m")
-        p = bounded_broadcast(pairs)
+        p = pairs
         cond = keyed["code"].eqNullSafe(p["__c"]) & (keyed["name"] == p["__n"])
         return keyed.join(p, cond, "inner")
 

@@ -28,11 +28,11 @@ def loaded_after(df: DataFrame, watermark: dt.datetime | None) -> DataFrame:
     """Rows with data_loaded_at after the watermark, compared as instants (session time zone free)."""
     if watermark is None:
         return df
-    return df.where(F.unix_micros("data_loaded_at") > F.lit(_micros(watermark)))
+    return df.where(F.col("data_loaded_at") > F.timestamp_micros(F.lit(_micros(watermark))))
 
 
 def loaded_until(df: DataFrame, watermark: dt.datetime) -> DataFrame:
-    return df.where(F.unix_micros("data_loaded_at") <= F.lit(_micros(watermark)))
+    return df.where(F.col("data_loaded_at") <= F.timestamp_micros(F.lit(_micros(watermark))))
 
 
 def _as_utc(ts) -> dt.datetime | None:
@@ -65,7 +65,7 @@ def refresh_passenger_fact(table: SegmentedTable, pax: DataFrame, first_watermar
         return
     delta = passenger_grain(new_rows)
     touched = delta.select("date_id").distinct()
-    old = table.read().join(F.broadcast(touched), "date_id", "left_semi")
+    old = table.read(delta.schema).join(touched, "date_id", "left_semi")
     keys = ["date_id", *PASSENGER_ATTRS]
     merged = old.unionByName(delta).groupBy(*keys).agg(F.sum("passenger_count").cast("long").alias("passenger_count"))
     table.commit(merged, high)
@@ -78,7 +78,7 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str, first_waterma
     pax = feeds.passengers(spark, source_dir)
     refresh_passenger_fact(table, pax, first_watermark)
     refresh_passenger_fact(table, pax, first_watermark)
-    out = table.read()
+    out = table.read(passenger_grain(pax).schema)
     return out.select("date_id", *PASSENGER_ATTRS, "passenger_count")
 
 
@@ -101,7 +101,7 @@ def refresh_kpi(table: SegmentedTable, pax: DataFrame, land: DataFrame,
     highs = [h for h in (_max_loaded(new_p), _max_loaded(new_l)) if h is not None]
     if not highs:
         return
-    months = F.broadcast(touched.withColumnRenamed("date_id", "activity_period"))
+    months = touched.withColumnRenamed("date_id", "activity_period")
     p, lnd = kpi_sides(pax.join(months, "activity_period", "left_semi"), land.join(months, "activity_period", "left_semi"))
     table.commit(kpi_from_sides(p, lnd), max(highs), months=touched)
 
@@ -115,7 +115,7 @@ def incremental_kpi_refresh(spark: SparkSession, source_dir: str, first_watermar
     refresh_kpi(table, pax, land, first_watermark)
     cols = ["year", "month", "date_id", "operating_airline_key", "geo_summary", "geo_region",
             "passengers_excl_transit", "landings", "passengers_per_landing"]
-    return table.read().select(*cols)
+    return table.read(kpi_from_sides(*kpi_sides(pax, land)).schema).select(*cols)
 
 
 # Reference SQL (DuckDB): an incremental refresh ends equal to the full build over all rows.

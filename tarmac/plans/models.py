@@ -23,42 +23,48 @@ def regional_monthly(pax: DataFrame) -> DataFrame:
         F.sum(non_transit_pax()).cast("double").alias("passengers"))
 
 
+_NO_REGION = "\0"  # stands for a null region while tables are joined
+
+
 def seasonal_forecast(monthly: DataFrame, train_until: int | None = None, trend_years: int = 3) -> DataFrame:
-    """Forecast the year after `train_until` (default: the last year with data) per region.
+    """Forecast the twelve months of the year after `train_until` (default: the last year with data) per region.
 
-    Multiplicative decomposition: a month's seasonal index is its pooled ratio to the mean month
-    of its years; the yearly level (mean month) follows a least-squares line over the last
-    `trend_years` years; the forecast is level times index, never below 0.
+    Multiplicative decomposition: a calendar month's seasonal index is its pooled ratio to the mean month of
+    its years, full years first; a year's level is its passengers over its months' indexes and follows a
+    least-squares line over the last `trend_years` years; the forecast is level times index, never below 0.
+    History ends with the last month of the data. Every region gets a forecast: one with a single year keeps
+    that year's level, and a calendar month that a region never had counts as an average one.
     """
     if train_until is None:
         train_until = monthly.agg(F.max("year")).first()[0]
-    observed = monthly.where(F.col("year") <= train_until)
-    # every month of every year from the region's first year on; a month without rows counts 0
-    spans = observed.groupBy("geo_region").agg(F.min("year").alias("y0"))
-    calendar = (spans.select("geo_region", F.explode(F.sequence("y0", F.lit(train_until))).alias("year"))
-                .select("geo_region", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
-    first_month = observed.groupBy("geo_region").agg(F.min(F.col("year") * 100 + F.col("month")).alias("p0"))
-    hist = (calendar.join(first_month, "geo_region")
-            .where(F.col("year") * 100 + F.col("month") >= F.col("p0"))
-            .join(observed, ["geo_region", "year", "month"], "left")
-            .select("geo_region", "year", "month", F.coalesce("passengers", F.lit(0.0)).alias("passengers")))
-    yearly = hist.groupBy("geo_region", "year").agg(F.avg("passengers").alias("level"), F.count(F.lit(1)).alias("months"))
-    # pooled over the years: a calendar month's total relative to the total mean month, which is
-    # steadier than averaging each year's noisy ratio
-    season = (hist.join(yearly, ["geo_region", "year"]).groupBy("geo_region", "month")
-              .agg(safe_divide(F.sum("passengers"), F.sum("level")).alias("seasonal_index")))
-    recent = yearly.where((F.col("year") > train_until - trend_years) & (F.col("months") >= 6))
-    trend = recent.groupBy("geo_region").agg(
+    if train_until is None:
+        return monthly.select("geo_region", F.col("year").cast("long"), F.col("month").cast("long"), F.lit(0).cast("long").alias("date_id"),
+                              F.lit(0.0).alias("forecast_passengers")).limit(0)
+    at = F.col("year") * 12 + F.col("month") - 1
+    observed = monthly.where(F.col("year") <= train_until).select(
+        F.coalesce("geo_region", F.lit(_NO_REGION)).alias("region"), at.cast("long").alias("at"), "passengers")
+    last = observed.agg(F.max("at")).first()[0]
+    # every month from the region's first to the last of the data; one without rows counts 0
+    calendar = observed.groupBy("region").agg(F.min("at").alias("first")).select("region", F.explode(F.sequence("first", F.lit(last))).alias("at"))
+    hist = calendar.join(observed, ["region", "at"], "left").select(
+        "region", F.floor(F.col("at") / 12).alias("year"), (F.col("at") % 12 + 1).alias("month"), F.coalesce("passengers", F.lit(0.0)).alias("passengers"))
+    year = Window.partitionBy("region", "year")
+    leveled = hist.withColumns({"mean": F.avg("passengers").over(year), "full": F.count(F.lit(1)).over(year) == 12})
+    ratio = lambda rows: safe_divide(F.sum(F.when(rows, F.col("passengers"))), F.sum(F.when(rows, F.col("mean"))))
+    season = leveled.groupBy("region", "month").agg(F.coalesce(ratio(F.col("full")), ratio(F.lit(True)), F.lit(1.0)).alias("index"))
+    yearly = hist.join(season, ["region", "month"]).groupBy("region", "year").agg(
+        F.coalesce(safe_divide(F.sum("passengers"), F.sum("index")), F.lit(0.0)).alias("level"))
+    trend = yearly.where(F.col("year") > train_until - trend_years).groupBy("region").agg(
         F.regr_slope("level", F.col("year").cast("double")).alias("slope"),
         F.regr_intercept("level", F.col("year").cast("double")).alias("intercept"),
         F.avg("level").alias("mean_level"))
     target = train_until + 1
     level = F.coalesce(F.col("intercept") + F.col("slope") * F.lit(float(target)), F.col("mean_level"))
-    out = season.join(trend, "geo_region").select(
-        "geo_region", F.lit(target).cast("long").alias("year"), F.col("month").cast("long").alias("month"),
+    months = trend.select("region", level.alias("level"), F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    return months.join(season, ["region", "month"], "left").select(
+        F.nullif("region", F.lit(_NO_REGION)).alias("geo_region"), F.lit(target).cast("long").alias("year"), F.col("month").cast("long").alias("month"),
         (F.lit(target) * 100 + F.col("month")).cast("long").alias("date_id"),
-        F.greatest(level * F.coalesce(F.col("seasonal_index"), F.lit(1.0)), F.lit(0.0)).alias("forecast_passengers"))
-    return out
+        F.greatest(F.col("level") * F.coalesce("index", F.lit(1.0)), F.lit(0.0)).alias("forecast_passengers"))
 
 
 def forecast_monthly_passengers_by_region(spark: SparkSession, source_dir: str, trend_years: int = 3) -> DataFrame:

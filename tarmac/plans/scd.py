@@ -13,10 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import month_start, normalize, period_month, period_year
-from tarmac.plans import sqltext
-from tarmac.plans.warehouse import WAREHOUSE_CTES_SQL
 from tarmac.operators.aggregates import sum_excluding
-from tarmac.operators.joins import bounded_broadcast
 from tarmac.operators.scd import in_effect, scd1_apply, scd2_apply, scd2_init, scd3_apply
 from tarmac.plans.base import is_activity
 from tarmac.plans.warehouse import Warehouse
@@ -44,7 +41,7 @@ def region_changes_by_member(geo: DataFrame, changes: DataFrame) -> DataFrame:
     """Region changes matched to members by the members' original values (conformed spelling)."""
     c = changes.select(normalize("geo_summary").alias("s"), normalize("geo_region").alias("r"),
                        F.col("new_region").alias("new_value"), "effective_date", "change_id")
-    g = bounded_broadcast(geo.select("geo_id", "geo_summary", "geo_region"))
+    g = geo.select("geo_id", "geo_summary", "geo_region")
     return c.join(g, (c["s"] == g["geo_summary"]) & (c["r"] == g["geo_region"]), "inner").select(
         "geo_id", "new_value", "effective_date", "change_id")
 
@@ -102,7 +99,7 @@ def scd3_terminal_boarding_area(spark: SparkSession, source_dir: str) -> DataFra
     gates = feeds.read_table(spark, source_dir, "gate_changes")
     c = gates.select(normalize("terminal").alias("t"), normalize("boarding_area").alias("a"),
                      F.col("new_boarding_area").alias("new_value"), "effective_date", "change_id")
-    members = bounded_broadcast(term.select("terminal_id", "terminal", "boarding_area"))
+    members = term.select("terminal_id", "terminal", "boarding_area")
     matched = c.join(members, (c["t"] == members["terminal"]) & (c["a"] == members["boarding_area"]), "inner")
     changes = matched.select("terminal_id", "new_value", "effective_date", "change_id")
     out = scd3_apply(demo, changes, "terminal_id", "current_boarding_area", "previous_boarding_area",
@@ -125,7 +122,7 @@ def passengers_by_region_as_of(spark: SparkSession, source_dir: str) -> DataFram
         sum_excluding(F.col("passenger_count"), is_activity("THRU / TRANSIT")).alias("p"))
     monthly = monthly.withColumn("__ms", month_start(period_year("date_id"), period_month("date_id")))
     original = wh.table("dim_geo").select("geo_id", F.col("geo_summary").alias("__s"), F.col("geo_region").alias("__o"))
-    versions = history.join(bounded_broadcast(original), "geo_id").select(
+    versions = history.join(original, "geo_id").select(
         "__s", "__o", F.col("geo_region").alias("__v"), "effective_start_date", "effective_end_date")
     cond = ((monthly["geo_summary"] == versions["__s"]) & (monthly["__r"] == versions["__o"])
             & in_effect(monthly["__ms"]))
@@ -134,72 +131,3 @@ def passengers_by_region_as_of(spark: SparkSession, source_dir: str) -> DataFram
                          .otherwise(F.col("__r")).alias("region_in_effect")).agg(
         F.sum("p").cast("long").alias("passengers_excl_transit"))
     return out
-
-
-# ------------------------------------------------------------ reference SQL (DuckDB)
-
-_N = sqltext.n
-
-SCD1_AIRLINE_RENAME_SQL = f"""WITH {WAREHOUSE_CTES_SQL},
-c AS (SELECT DISTINCT * FROM airline_renames WHERE airline_key IS NOT NULL),
-last AS (SELECT airline_key, new_name FROM (
-  SELECT *, row_number() OVER (PARTITION BY airline_key ORDER BY effective_date DESC, recorded_at DESC, change_id DESC) AS rn
-  FROM c) WHERE rn = 1)
-SELECT a.airline_id, a.airline_key, CASE WHEN l.airline_key IS NOT NULL THEN l.new_name ELSE a.airline_name END AS airline_name
-FROM dim_airline a LEFT JOIN last l ON l.airline_key = a.airline_key"""
-
-_SCD2_START_SQL = """h0 AS (SELECT md5(to_json(['geo_sk', geo_id, NULL])) AS geo_sk, geo_id, geo_summary, geo_region,
-               DATE '1900-01-01' AS s, 0 AS is_new, NULL::DATE AS ed, NULL::BIGINT AS cid FROM dim_geo)"""
-
-
-def _scd2_ctes(changes: str) -> str:
-    return f"""{WAREHOUSE_CTES_SQL}, {_SCD2_START_SQL},
-ch AS ({changes}),
-nv AS (SELECT md5(to_json(['geo_sk', g.geo_id, concat_ws('|', ch.effective_date::VARCHAR, ch.change_id::VARCHAR)])) AS geo_sk,
-              g.geo_id, g.geo_summary, ch.new_region AS geo_region, ch.effective_date AS s, 1 AS is_new,
-              ch.effective_date AS ed, ch.change_id AS cid
-       FROM ch JOIN dim_geo g ON g.geo_id = ch.geo_id),
-v AS (SELECT * FROM h0 UNION ALL SELECT * FROM nv),
-w AS (SELECT *, lead(s) OVER (PARTITION BY geo_id ORDER BY s, is_new, ed, cid) AS nxt FROM v),
-hist AS (SELECT geo_sk, geo_id, geo_summary, geo_region, s AS effective_start_date,
-                coalesce(nxt, DATE '9999-12-31') AS effective_end_date, nxt IS NULL AS is_current FROM w)"""
-
-
-def _scd2_sql(changes: str) -> str:
-    return f"WITH {_scd2_ctes(changes)} SELECT * FROM hist"
-
-
-_REGION_CHANGES_SQL = f"""SELECT g.geo_id, c.new_region, c.effective_date, c.change_id FROM region_changes c
-  JOIN dim_geo g ON g.geo_summary = {_N('c.geo_summary')} AND g.geo_region = {_N('c.geo_region')}"""
-
-SCD2_GEO_REGION_HISTORY_SQL = _scd2_sql(_REGION_CHANGES_SQL)
-SCD2_REGION_REPLAY_IDEMPOTENT_SQL = SCD2_GEO_REGION_HISTORY_SQL
-SCD2_EMEA_RESTATEMENT_DEMO_SQL = (_scd2_sql(
-    "SELECT geo_id, 'EMEA (EUROPE+MIDDLE EAST)' AS new_region, DATE '2024-06-01' AS effective_date, NULL::BIGINT AS change_id "
-    "FROM dim_geo WHERE geo_region = 'EUROPE'")
-    .replace("concat_ws('|', ch.effective_date::VARCHAR, ch.change_id::VARCHAR)", "ch.effective_date::VARCHAR"))
-
-SCD3_TERMINAL_BOARDING_AREA_SQL = f"""WITH {WAREHOUSE_CTES_SQL},
-ch AS (SELECT t.terminal_id, c.new_boarding_area AS v,
-              row_number() OVER (PARTITION BY t.terminal_id ORDER BY c.effective_date DESC, c.change_id DESC) AS rn
-       FROM gate_changes c JOIN dim_terminal t ON t.terminal = {_N('c.terminal')} AND t.boarding_area = {_N('c.boarding_area')}),
-c1 AS (SELECT terminal_id, v FROM ch WHERE rn = 1),
-c2 AS (SELECT terminal_id, v FROM ch WHERE rn = 2)
-SELECT t.terminal_id, t.terminal,
-       CASE WHEN c1.terminal_id IS NOT NULL THEN c1.v ELSE t.boarding_area END AS current_boarding_area,
-       CASE WHEN c2.terminal_id IS NOT NULL THEN c2.v WHEN c1.terminal_id IS NOT NULL THEN t.boarding_area END
-         AS previous_boarding_area
-FROM dim_terminal t LEFT JOIN c1 USING (terminal_id) LEFT JOIN c2 USING (terminal_id)"""
-
-PASSENGERS_BY_REGION_AS_OF_SQL = f"""WITH {_scd2_ctes(_REGION_CHANGES_SQL)},
-m AS (SELECT activity_period::BIGINT AS date_id, {_N('geo_summary')} AS geo_summary, {_N('geo_region')} AS r,
-             sum(CASE WHEN {sqltext.transit('activity_type_code')} THEN 0 ELSE passenger_count END) AS p
-      FROM passenger_stats GROUP BY ALL),
-vv AS (SELECT g.geo_summary AS os, g.geo_region AS orr, h.geo_region AS v, h.effective_start_date AS s,
-              h.effective_end_date AS e FROM hist h JOIN dim_geo g USING (geo_id)),
-j AS (SELECT m.*, vv.os, vv.v FROM m LEFT JOIN vv ON vv.os = m.geo_summary AND vv.orr = m.r
-        AND vv.s <= make_date((m.date_id // 100)::INT, (m.date_id % 100)::INT, 1)
-        AND make_date((m.date_id // 100)::INT, (m.date_id % 100)::INT, 1) < vv.e)
-SELECT date_id, geo_summary, CASE WHEN os IS NOT NULL THEN v ELSE r END AS region_in_effect,
-       sum(p)::BIGINT AS passengers_excl_transit
-FROM j GROUP BY ALL"""

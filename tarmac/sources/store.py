@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -108,36 +109,44 @@ class SegmentedTable:
         if n is None:
             return None, None
         m = self._commits().where(F.col("commit") == n)
-        return m.select(F.col(self.key).cast("long").alias(self.key), "seg"), m.agg(F.max("watermark")).first()[0]
+        mapping = m.where(F.col(self.key).isNotNull()).select(F.col(self.key).cast("long").alias(self.key), "seg")
+        return mapping, m.agg(F.max("watermark")).first()[0]
 
-    def read(self) -> DataFrame:
-        """The current rows: each month read from the segment its last commit names."""
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows: each month read from the segment its last commit names.
+
+        With the rows' schema given, a table without any rows yet can be read too.
+        """
         mapping, _ = self.state()
         if mapping is None:
             raise ValueError(f"no committed state under {self.root}")
-        data = self.spark.read.parquet(f"{self.root}/segments")
+        reader = self.spark.read if schema is None else self.spark.read.schema(StructType([*schema.fields, StructField("seg", StringType())]))
+        data = reader.parquet(f"{self.root}/segments")
         data = data.withColumn(self.key, F.col(self.key).cast("long"))
         cols = [c for c in data.columns if c not in ("seg",)]
-        return data.join(F.broadcast(mapping), [self.key, "seg"], "left_semi").select(*cols)
+        return data.join(mapping, [self.key, "seg"], "left_semi").select(*cols)
 
     def commit(self, rows: DataFrame, watermark, months: DataFrame | None = None) -> None:
         """Write `rows` (whole months) as a new segment, then commit it with the new watermark.
 
         `months` lists the months this segment replaces (default: the months present in `rows`); a
-        listed month without rows becomes empty.
+        listed month without rows becomes empty. Every attempt writes a segment of its own name, so what
+        a stopped run left behind is neither read nor in the way.
         """
         last = self.last_commit()
         n = 0 if last is None else last + 1
-        seg = f"s{n:08d}"
-        # one shuffle on the month key gives each month's directory its own files, not one file per task
-        (rows.repartition(self.key).write.mode("errorifexists").partitionBy(self.key)
-         .parquet(f"{self.root}/segments/seg={seg}"))
+        seg = f"s{n:08d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/segments/seg={seg}"
+        # rebalancing by month gathers small months into few files and splits a busy one over several tasks
+        rows.hint("rebalance", self.key).write.partitionBy(self.key).parquet(path)
         if months is None:
-            months = self.spark.read.parquet(f"{self.root}/segments/seg={seg}").select(self.key)
+            months = self.spark.read.schema(rows.schema).parquet(path).select(self.key)
         touched = months.select(F.col(self.key).cast("long").alias(self.key)).distinct()
         new_map = touched.withColumn("seg", F.lit(seg))
         old_map, _ = self.state()
         if old_map is not None:
             new_map = old_map.join(touched, self.key, "left_anti").unionByName(new_map)
-        record = new_map.withColumn("watermark", F.lit(watermark).cast("timestamp"))
-        record.write.mode("errorifexists").parquet(f"{self.root}/commits/commit={n}")
+        # a row without a month keeps the watermark when there are no months; one file makes the commit whole or absent
+        mark = self.spark.range(1).select(F.lit(None).cast("long").alias(self.key), F.lit(None).cast("string").alias("seg"))
+        record = new_map.unionByName(mark).withColumn("watermark", F.lit(watermark).cast("timestamp"))
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits/commit={n}")

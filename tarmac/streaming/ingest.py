@@ -72,19 +72,12 @@ def document_latest(pages: DataFrame) -> DataFrame:
 def upsert_batches(output_dir: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch sink: write each micro-batch's changed groups as `batch_id=<n>` of the output.
 
-    A batch already in the output (a replay after a restart) is skipped, so every batch lands
-    exactly once and nothing written before is removed.
+    A batch replayed after a stop is written again beside what the stopped attempt left. Both hold the same
+    totals, as a replay starts from the same state, and readers take one row per group and batch, so a
+    half-written batch is made whole. Only the batch's own folder is touched.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            done = spark.read.parquet(output_dir).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            done = False
-        if not done:
-            batch.write.mode("append").parquet(f"{output_dir}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{output_dir}/batch_id={batch_id}")
     return write
 
 

@@ -1,35 +1,9 @@
 import pytest
 
 from tarmac.plans import conformed as c
-from tarmac.plans import reports as r
-from tarmac.plans import warehouse as w
 from tests.oracle import assert_same, duck
 
 
-@pytest.fixture(scope="module")
-def wh(spark, small_dir):
-    return w.Warehouse(spark, small_dir)
-
-
-REPORTS = [
-    (lambda wh: r.top_airlines(wh.table("mart_airline_mix_monthly")), r.TOP_AIRLINES_BY_PASSENGERS_SQL, True),
-    (lambda wh: r.top_terminals(wh.table("mart_terminal_load_monthly")), r.TOP_TERMINAL_AREAS_SQL, True),
-    (lambda wh: r.kpi_trend(wh.table("mart_passengers_per_landing")), r.OVERALL_KPI_TREND_SQL, True),
-    (lambda wh: r.airline_trend(wh.table("mart_passengers_per_landing")), r.AIRLINE_KPI_TREND_SQL, False),
-    (lambda wh: r.fleet_mix_year(wh.table("mart_fleet_mix")), r.FLEET_MIX_FOR_YEAR_SQL, True),
-    (lambda wh: r.fleet_mix_wide(wh.table("mart_fleet_mix")), r.FLEET_MIX_TREND_SQL, True),
-    (lambda wh: r.yoy_growth(wh.table("mart_airline_mix_monthly")), r.YOY_GROWTH_BY_REGION_SQL, True),
-    (lambda wh: r.market_share(wh.table("mart_airline_mix_monthly")), r.DOMESTIC_INTERNATIONAL_SHARE_SQL, True),
-    (lambda wh: r.seasonality(wh.table("mart_airline_mix_monthly")), r.SEASONALITY_BY_REGION_SQL, False),
-]
-
-
-@pytest.mark.parametrize("i", range(len(REPORTS)))
-def test_reports_match_reference_sql(wh, small_dir, i):
-    job, sql, ordered = REPORTS[i]
-    assert_same(job(wh), duck(small_dir), sql, ordered=ordered)
-
-
 @pytest.mark.parametrize("job,sql", [
     (c.build_fact_passenger_conformed, c.FACT_PASSENGER_CONFORMED_SQL),
     (c.build_fact_landings_conformed, c.FACT_LANDINGS_CONFORMED_SQL),

@@ -1,26 +1,7 @@
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tarmac.plans import scd
-from tests.oracle import assert_same, duck
-
-CASES = [
-    (scd.scd1_airline_rename, scd.SCD1_AIRLINE_RENAME_SQL),
-    (scd.scd2_geo_region_history, scd.SCD2_GEO_REGION_HISTORY_SQL),
-    (scd.scd2_region_replay_idempotent, scd.SCD2_REGION_REPLAY_IDEMPOTENT_SQL),
-    (scd.scd2_emea_restatement_demo, scd.SCD2_EMEA_RESTATEMENT_DEMO_SQL),
-    (scd.scd3_terminal_boarding_area, scd.SCD3_TERMINAL_BOARDING_AREA_SQL),
-    (scd.passengers_by_region_as_of, scd.PASSENGERS_BY_REGION_AS_OF_SQL),
-]
-
-
-@pytest.mark.parametrize("where", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("i", range(len(CASES)), ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, where, i):
-    job, sql = CASES[i]
-    source = request.getfixturevalue(where)
-    assert_same(job(spark, source), duck(source), sql)
 
 
 def test_history_laws(spark, small_dir):

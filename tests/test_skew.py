@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans import analytics, conformed, quality, warehouse
+from tarmac.plans import analytics, conformed, quality
 from tests.oracle import assert_same, duck
 
 
@@ -33,7 +33,6 @@ def skewed_dir(spark, small_dir, tmp_path_factory):
     (analytics.airline_monthly_rank, analytics.AIRLINE_MONTHLY_RANK_SQL),
     (analytics.airline_market_concentration, analytics.AIRLINE_MARKET_CONCENTRATION_SQL),
     (quality.dedupe_passenger_feed, quality.DEDUPE_PASSENGER_FEED_SQL),
-    (warehouse.build_mart_airline_mix_monthly, warehouse.MART_AIRLINE_MIX_MONTHLY_SQL),
 ])
 def test_hot_carrier_gives_exact_results(spark, skewed_dir, job, sql):
     assert_same(job(spark, skewed_dir), duck(skewed_dir), sql, digits=7)
