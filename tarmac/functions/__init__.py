@@ -8,6 +8,7 @@ from tarmac.functions.dates import (
     period_month,
     month_index,
     index_to_period,
+    month_label,
     month_start,
 )
 from tarmac.functions.numeric import safe_divide, in_millions, round_half_away, null_non_finite, surrogate_key
@@ -24,6 +25,7 @@ __all__ = [
     "period_month",
     "month_index",
     "index_to_period",
+    "month_label",
     "month_start",
     "safe_divide",
     "in_millions",

@@ -48,6 +48,11 @@ def index_to_period(idx: Column | str) -> Column:
     return (F.floor(i / 12) * 100 + F.pmod(i, F.lit(12)) + 1).cast("long")
 
 
+def month_label(period: Column | str) -> Column:
+    """A yyyyMM period as text, such as '2023-07'."""
+    return F.format_string("%04d-%02d", period_year(period), period_month(period))
+
+
 def month_start(year: Column | str, month: Column | str) -> Column:
     """First day of a year and month."""
     return F.make_date(_col(year).cast("int"), _col(month).cast("int"), F.lit(1))

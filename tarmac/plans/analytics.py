@@ -331,7 +331,6 @@ def impute_missing_landed_weight(spark: SparkSession, source_dir: str) -> DataFr
     rates = (land.where(usable).groupBy("mf", "md")
              .agg(F.sum("total_landed_weight").alias("w"), F.sum("landing_count").alias("c"))
              .select(F.col("mf").alias("r_mf"), F.col("md").alias("r_md"), (F.col("w") / F.col("c")).alias("rate")))
-    rates = rates
     missing = land.where(F.col("total_landed_weight").isNull())
     cond = missing["mf"].eqNullSafe(rates["r_mf"]) & missing["md"].eqNullSafe(rates["r_md"])
     out = missing.join(rates, cond, "left")

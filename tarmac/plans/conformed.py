@@ -107,19 +107,21 @@ def _attributes(fact: DataFrame, dims: dict[str, DataFrame], members: dict, meas
 def build_fact_passenger_conformed(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write conformed dimensions and the conformed passenger fact; return the fact with attributes."""
     store = TableStore(spark, root or new_run_dir(spark, "conformed"))
-    grain = passenger_grain(feeds.passengers(spark, source_dir))
+    grain = store.save(passenger_grain(feeds.passengers(spark, source_dir)), "passenger_grain", "staging")
     dims = {tag: store.save(d, f"conformed_{tag}") for tag, d in _members_of(grain, _PASSENGER_MEMBERS).items()}
     fact = store.save(_with_ids(grain, _PASSENGER_MEMBERS, ["passenger_count"]), "conformed_fact_passenger_monthly")
+    store.publish()
     return _attributes(fact, dims, _PASSENGER_MEMBERS, ["passenger_count"])
 
 
 def build_fact_landings_conformed(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write conformed dimensions and the conformed landings fact; return the fact with attributes."""
     store = TableStore(spark, root or new_run_dir(spark, "conformed"))
-    grain = landings_grain(feeds.landings(spark, source_dir))
+    grain = store.save(landings_grain(feeds.landings(spark, source_dir)), "landings_grain", "staging")
     dims = {tag: store.save(d, f"conformed_{tag}") for tag, d in _members_of(grain, _LANDING_MEMBERS).items()}
     measures = ["landing_count", "total_landed_weight"]
     fact = store.save(_with_ids(grain, _LANDING_MEMBERS, measures), "conformed_fact_landings_monthly")
+    store.publish()
     return _attributes(fact, dims, _LANDING_MEMBERS, measures)
 
 
@@ -146,7 +148,7 @@ def kpi_sides(pax: DataFrame, land: DataFrame) -> tuple[DataFrame, DataFrame]:
     return p, lnd
 
 
-def _null_safe_join(a: DataFrame, b: DataFrame, keys: list[str], how: str) -> DataFrame:
+def null_safe_join(a: DataFrame, b: DataFrame, keys: list[str], how: str) -> DataFrame:
     b2 = b.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in b.columns if c not in keys])
     cond = None
     for k in keys:
@@ -158,7 +160,7 @@ def _null_safe_join(a: DataFrame, b: DataFrame, keys: list[str], how: str) -> Da
 
 
 def kpi_from_sides(p: DataFrame, lnd: DataFrame) -> DataFrame:
-    both = _null_safe_join(p, lnd, KPI_GRAIN, "inner")
+    both = null_safe_join(p, lnd, KPI_GRAIN, "inner")
     return both.select(period_year("date_id").alias("year"), period_month("date_id").alias("month"), *KPI_GRAIN,
                        "passengers_excl_transit", "landings",
                        safe_divide("passengers_excl_transit", "landings").alias("passengers_per_landing"))
@@ -175,7 +177,7 @@ def passenger_landing_coverage(spark: SparkSession, source_dir: str) -> DataFram
     p, lnd = kpi_sides(feeds.passengers(spark, source_dir), feeds.landings(spark, source_dir))
     p = p.withColumn("__p", F.lit(True))
     lnd = lnd.withColumn("__l", F.lit(True))
-    both = _null_safe_join(p, lnd, KPI_GRAIN, "full_outer")
+    both = null_safe_join(p, lnd, KPI_GRAIN, "full_outer")
     coverage = (F.when(F.col("__p").isNotNull() & F.col("__l").isNotNull(), "both")
                 .when(F.col("__p").isNotNull(), "passengers_only").otherwise("landings_only"))
     return both.groupBy("date_id", coverage.alias("coverage")).agg(

@@ -17,6 +17,7 @@ from tarmac.plans.base import is_activity
 from tarmac.plans import sqltext
 from tarmac.plans.warehouse import airline_pairs
 from tarmac.sources import feeds
+from tarmac.sources.store import staged
 
 # Node names: codes sort before names, so a component's smallest node is its smallest code when
 # it has one, else its smallest name.
@@ -28,6 +29,7 @@ def airline_identity_components(spark: SparkSession, source_dir: str) -> DataFra
     pairs = (airline_pairs(feeds.passengers(spark, source_dir)).unionByName(airline_pairs(feeds.landings(spark, source_dir)))
              .select(F.nullif(F.col("code"), F.lit("")).alias("airline_code"), F.col("name").alias("airline_name"))
              .where(F.col("airline_name").isNotNull()).distinct())
+    pairs = staged(pairs, "airline_pairs")
     edges = pairs.select(F.concat(F.lit(_NAME), "airline_name").alias("src"),
                          F.coalesce(F.concat(F.lit(_CODE), "airline_code"),
                                     F.concat(F.lit(_NAME), "airline_name")).alias("dst"))
@@ -67,10 +69,10 @@ def airline_identity_kpi_trend(spark: SparkSession, source_dir: str) -> DataFram
     """Monthly non-transit passengers per landing per resolved airline identity.
 
     Rows are first summed on their raw operating carrier, then mapped to an identity through the
-    (code, name) pairs, which are few and broadcast after a size check; renamed carriers and
+    (code, name) pairs; renamed carriers and
     code-less spellings of one carrier form one series. Rows without an operating name are left out.
     """
-    pairs = airline_identity_components(spark, source_dir).select(
+    pairs = staged(airline_identity_components(spark, source_dir), "airline_identities").select(
         F.col("airline_code").alias("__c"), F.col("airline_name").alias("__n"), "component_id")
 
     def side(df: DataFrame, extra: list[str], measure) -> DataFrame:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import normalize, period_month, period_year, safe_divide
 from tarmac.plans.base import is_activity, non_transit_pax, operating_key
 from tarmac.sources import feeds
+from tarmac.sources.store import staged
 
 
 def regional_monthly(pax: DataFrame) -> DataFrame:
@@ -29,42 +30,51 @@ _NO_REGION = "\0"  # stands for a null region while tables are joined
 def seasonal_forecast(monthly: DataFrame, train_until: int | None = None, trend_years: int = 3) -> DataFrame:
     """Forecast the twelve months of the year after `train_until` (default: the last year with data) per region.
 
+    History ends with the last month of the data. Every region gets a forecast.
+    """
+    if train_until is None:
+        train_until = monthly.agg(F.max("year")).first()[0] or 0
+    observed = monthly.where(F.col("year") <= train_until).select(F.coalesce("geo_region", F.lit(_NO_REGION)).alias("region"), _at(), "passengers")
+    last = observed.agg(F.max("at")).first()[0]
+    out = _forecast(observed.withColumns({"target": F.lit(train_until + 1).cast("long"), "last": F.lit(last).cast("long")}), trend_years)
+    return out.select(F.nullif("region", F.lit(_NO_REGION)).alias("geo_region"), F.col("target").alias("year"), "month",
+                      (F.col("target") * 100 + F.col("month")).alias("date_id"), "forecast_passengers")
+
+
+def _at() -> Column:
+    """Months since year 0."""
+    return (F.col("year") * 12 + F.col("month") - 1).cast("long").alias("at")
+
+
+def _forecast(observed: DataFrame, trend_years: int) -> DataFrame:
+    """Forecast the twelve months of year `target` for every (region, target) from its months `at`, up to month `last`.
+
     Multiplicative decomposition: a calendar month's seasonal index is its pooled ratio to the mean month of
     its years, full years first; a year's level is its passengers over its months' indexes and follows a
     least-squares line over the last `trend_years` years; the forecast is level times index, never below 0.
-    History ends with the last month of the data. Every region gets a forecast: one with a single year keeps
-    that year's level, and a calendar month that a region never had counts as an average one.
+    A region with a single year keeps that year's level, and a calendar month that a region never had counts
+    as an average one.
     """
-    if train_until is None:
-        train_until = monthly.agg(F.max("year")).first()[0]
-    if train_until is None:
-        return monthly.select("geo_region", F.col("year").cast("long"), F.col("month").cast("long"), F.lit(0).cast("long").alias("date_id"),
-                              F.lit(0.0).alias("forecast_passengers")).limit(0)
-    at = F.col("year") * 12 + F.col("month") - 1
-    observed = monthly.where(F.col("year") <= train_until).select(
-        F.coalesce("geo_region", F.lit(_NO_REGION)).alias("region"), at.cast("long").alias("at"), "passengers")
-    last = observed.agg(F.max("at")).first()[0]
+    series = ["region", "target"]
     # every month from the region's first to the last of the data; one without rows counts 0
-    calendar = observed.groupBy("region").agg(F.min("at").alias("first")).select("region", F.explode(F.sequence("first", F.lit(last))).alias("at"))
-    hist = calendar.join(observed, ["region", "at"], "left").select(
-        "region", F.floor(F.col("at") / 12).alias("year"), (F.col("at") % 12 + 1).alias("month"), F.coalesce("passengers", F.lit(0.0)).alias("passengers"))
-    year = Window.partitionBy("region", "year")
+    calendar = observed.groupBy(*series).agg(F.min("at").alias("first"), F.max("last").alias("last")).select(
+        *series, F.explode(F.sequence("first", "last")).alias("at"))
+    hist = calendar.join(observed.drop("last"), [*series, "at"], "left").select(
+        *series, F.floor(F.col("at") / 12).alias("year"), (F.col("at") % 12 + 1).alias("month"), F.coalesce("passengers", F.lit(0.0)).alias("passengers"))
+    year = Window.partitionBy(*series, "year")
     leveled = hist.withColumns({"mean": F.avg("passengers").over(year), "full": F.count(F.lit(1)).over(year) == 12})
     ratio = lambda rows: safe_divide(F.sum(F.when(rows, F.col("passengers"))), F.sum(F.when(rows, F.col("mean"))))
-    season = leveled.groupBy("region", "month").agg(F.coalesce(ratio(F.col("full")), ratio(F.lit(True)), F.lit(1.0)).alias("index"))
-    yearly = hist.join(season, ["region", "month"]).groupBy("region", "year").agg(
+    season = leveled.groupBy(*series, "month").agg(F.coalesce(ratio(F.col("full")), ratio(F.lit(True)), F.lit(1.0)).alias("index"))
+    yearly = hist.join(season, [*series, "month"]).groupBy(*series, "year").agg(
         F.coalesce(safe_divide(F.sum("passengers"), F.sum("index")), F.lit(0.0)).alias("level"))
-    trend = yearly.where(F.col("year") > train_until - trend_years).groupBy("region").agg(
+    trend = yearly.where(F.col("year") >= F.col("target") - trend_years).groupBy(*series).agg(
         F.regr_slope("level", F.col("year").cast("double")).alias("slope"),
         F.regr_intercept("level", F.col("year").cast("double")).alias("intercept"),
         F.avg("level").alias("mean_level"))
-    target = train_until + 1
-    level = F.coalesce(F.col("intercept") + F.col("slope") * F.lit(float(target)), F.col("mean_level"))
-    months = trend.select("region", level.alias("level"), F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    return months.join(season, ["region", "month"], "left").select(
-        F.nullif("region", F.lit(_NO_REGION)).alias("geo_region"), F.lit(target).cast("long").alias("year"), F.col("month").cast("long").alias("month"),
-        (F.lit(target) * 100 + F.col("month")).cast("long").alias("date_id"),
-        F.greatest(F.col("level") * F.coalesce("index", F.lit(1.0)), F.lit(0.0)).alias("forecast_passengers"))
+    level = F.coalesce(F.col("intercept") + F.col("slope") * F.col("target"), F.col("mean_level"))
+    months = trend.select(*series, level.alias("level"), F.explode(F.sequence(F.lit(1).cast("long"), F.lit(12).cast("long"))).alias("month"))
+    return months.join(season, [*series, "month"], "left").select(
+        *series, "month", F.greatest(F.col("level") * F.coalesce("index", F.lit(1.0)), F.lit(0.0)).alias("forecast_passengers"))
 
 
 def forecast_monthly_passengers_by_region(spark: SparkSession, source_dir: str, trend_years: int = 3) -> DataFrame:
@@ -72,6 +82,38 @@ def forecast_monthly_passengers_by_region(spark: SparkSession, source_dir: str,
     return seasonal_forecast(regional_monthly(feeds.passengers(spark, source_dir)), None, trend_years)
 
 
+def backtest(monthly: DataFrame, trend_years: int = 3) -> DataFrame:
+    """Per past year and region, the forecast's error and that of repeating the year before, as shares of the actual passengers.
+
+    Tested are the years that lie, with the two before them, within the feed's months. All of them are
+    forecast in one job, each from the months before it.
+    """
+    first, last = monthly.select(_at()).agg(F.min("at"), F.max("at")).first()
+    years = [y for y in range((first or 0) // 12 + 2, (last or 0) // 12 + 1) if (y - 2) * 12 >= first and y * 12 + 11 <= last]
+    tested = F.explode(F.array(*[F.lit(y).cast("long") for y in years]).cast("array<bigint>")).alias("target")
+    rows = monthly.select(F.coalesce("geo_region", F.lit(_NO_REGION)).alias("region"), "year", "month", _at(), "passengers", tested)
+    forecast = _forecast(rows.where("year < target").select("region", "target", "at", "passengers", (F.col("target") * 12 - 1).alias("last")), trend_years)
+    number = lambda rule, value: F.when(rule, F.col(value)).alias
+    known = rows.where("year in (target, target - 1)").select(
+        "region", "target", "month", number(F.expr("year = target"), "passengers")("actual"),
+        number(F.expr("year < target"), "passengers")("before"), F.lit(None).cast("double").alias("forecast"))
+    no = F.lit(None).cast("double")
+    both = known.unionByName(forecast.select("region", "target", "month", no.alias("actual"), no.alias("before"),
+                                             F.col("forecast_passengers").alias("forecast")))
+    by_month = both.groupBy("region", "target", "month").agg(
+        F.count("before").alias("had"), *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("actual", "before", "forecast")])
+    error = lambda guess: safe_divide(F.sum(F.abs(F.col("actual") - F.col(guess))), F.sum("actual"))
+    out = by_month.groupBy("region", "target").agg(F.sum("had").alias("had"), F.sum("actual").cast("long").alias("actual_passengers"),
+                                                   error("before").alias("naive_error"), error("forecast").alias("model_error"))
+    return out.where("had > 0").select(F.col("target").alias("test_year"), F.nullif("region", F.lit(_NO_REGION)).alias("geo_region"),
+                                       "actual_passengers", "naive_error", "model_error")
+
+
+def forecast_backtest_by_region(spark: SparkSession, source_dir: str, trend_years: int = 3) -> DataFrame:
+    """How far the regional forecast would have been off in past years, against repeating the year before."""
+    return backtest(staged(regional_monthly(feeds.passengers(spark, source_dir)), "regional_months"), trend_years)
+
+
 # ------------------------------------------------------------ route-profile clusters
 
 def _shares(df: DataFrame, key: str, category: str, weight: str, prefix: str) -> DataFrame:
@@ -96,6 +138,9 @@ def airline_profiles(pax: DataFrame, land: DataFrame) -> DataFrame:
                       F.when(body.isin("WIDE-BODY", "WIDE BODY"), "wide").when(body == "NARROW-BODY", "narrow")
                       .otherwise("other").alias("body"),
                       F.coalesce(F.col("landing_count"), F.lit(0)).alias("c")).where(F.col("k").isNotNull())
+    # the shares are taken from sums, so each feed is read once
+    p = staged(p.groupBy("k", "region", "terminal").agg(F.sum("c").alias("c"), F.sum("t").alias("t")), "airline_passengers")
+    lnd = staged(lnd.groupBy("k", "body").agg(F.sum("c").alias("c")), "airline_landings")
     totals = p.groupBy("k").agg(F.sum("c").cast("long").alias("passengers"),
                                 F.coalesce(safe_divide(F.sum("t"), F.sum("c")), F.lit(0.0)).alias("transit_share"))
     prof = (totals.join(_shares(p, "k", "region", "c", "region_"), "k", "left")
@@ -107,6 +152,7 @@ def airline_profiles(pax: DataFrame, land: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means over the profile shares; every airline gets the cluster of its nearest centre."""
     features = [c for c in profiles.columns if c.startswith(("region_", "terminal_", "body_")) or c == "transit_share"]
+    profiles = staged(profiles, "airline_profiles")
     vec = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
     n = profiles.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)

@@ -8,16 +8,18 @@ saved as its own demo table and writes each snapshot in full.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import month_start, normalize, period_month, period_year
 from tarmac.operators.aggregates import sum_excluding
-from tarmac.operators.scd import in_effect, scd1_apply, scd2_apply, scd2_init, scd3_apply
-from tarmac.plans.base import is_activity
+from tarmac.operators.scd import OPEN_END, OPEN_START, in_effect, scd1_apply, scd2_apply, scd2_init, scd3_apply
+from tarmac.plans.base import is_activity, operating_key
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources import feeds
+from tarmac.sources.store import TableStore, new_run_dir
 
 EMEA = "EMEA (EUROPE+MIDDLE EAST)"
 
@@ -25,13 +27,57 @@ EMEA = "EMEA (EUROPE+MIDDLE EAST)"
 def scd1_airline_rename(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 1: overwrite airline names from the rename feed; the last rename of a key wins."""
     wh = Warehouse(spark, source_dir, save_raw=False)
-    demo = wh.store.save(wh.table("dim_airline"), "demo_scd1_airline_start")
+    demo = wh.store.save(wh["dim_airline"], "demo_scd1_airline_start")
     renames = feeds.read_table(spark, source_dir, "airline_renames")
     changed = scd1_apply(demo, renames, "airline_key", "airline_name", "new_name",
                          ["effective_date", "recorded_at", "change_id"])
     return wh.store.save(changed, "demo_scd1_airline")
 
 
+def _today() -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
+def airline_name_history(pax: DataFrame, land: DataFrame, dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """Type 2 history of airline names from snapshots of both feeds on `dates` (default: today, in UTC).
+
+    A snapshot has the rows loaded before its date and names each airline as in its latest period. A name that
+    differs from the snapshot before closes a version and opens the next; repeating a snapshot changes nothing.
+    The feeds are read once for all dates: rows are reduced to the latest name per airline and loading interval,
+    so a window holds one airline's intervals, of which there are no more than dates.
+    """
+    days = sorted(set(dates or [_today()]))
+    starts = [F.timestamp_seconds(F.lit((d - dt.date(1970, 1, 1)).days * 86400)) for d in days]
+
+    def latest(df: DataFrame) -> DataFrame:
+        first_seen = sum(((F.col("data_loaded_at") >= s).cast("int") for s in starts), F.lit(0))  # the first snapshot having the row
+        rows = df.select(operating_key().alias("airline_key"), F.struct("activity_period", normalize("operating_airline").alias("name")).alias("seen"),
+                         first_seen.alias("snapshot"))
+        rows = rows.where(F.col("airline_key").isNotNull() & F.col("seen.name").isNotNull() & (F.col("snapshot") < len(days)))
+        return rows.groupBy("airline_key", "snapshot").agg(F.max("seen").alias("seen"))
+
+    order = Window.partitionBy("airline_key").orderBy("snapshot")
+    names = (latest(pax).unionByName(latest(land)).groupBy("airline_key", "snapshot").agg(F.max("seen").alias("seen"))
+             .select("airline_key", "snapshot", F.max("seen").over(order)["name"].alias("airline_name")))
+    opened = names.withColumn("before", F.lag("airline_name").over(order)).where(~F.col("airline_name").eqNullSafe(F.col("before")))
+    start = F.when(F.col("snapshot") == 0, F.lit(OPEN_START)).otherwise(F.get(F.array(*[F.lit(d) for d in days]), F.col("snapshot")))
+    dated = opened.withColumn("effective_start_date", start)
+    end = F.lead("effective_start_date").over(order)
+    return dated.select("airline_key", "airline_name", "effective_start_date",
+                        F.coalesce(end, F.lit(OPEN_END)).alias("effective_end_date"), end.isNull().alias("is_current"))
+
+
+NEW_YEARS = tuple(dt.date(y, 1, 1) for y in range(2000, 2027))
+
+
+def scd2_airline_snapshots(spark: SparkSession, source_dir: str, dates: Sequence[dt.date] | None = NEW_YEARS) -> DataFrame:
+    """Type 2 history of airline names by comparing yearly snapshots of the feeds, for when no change feed exists."""
+    store = TableStore(spark, new_run_dir(spark, "airline-history"))
+    history = store.save(airline_name_history(feeds.passengers(spark, source_dir), feeds.landings(spark, source_dir), dates), "airline_name_history")
+    store.publish()
+    return history
+
+
 def geo_history_start(geo: DataFrame) -> DataFrame:
     return scd2_init(geo, "geo_id", "geo_sk").select(
         "geo_sk", "geo_id", "geo_summary", "geo_region", "effective_start_date", "effective_end_date", "is_current")
@@ -47,7 +93,7 @@ def region_changes_by_member(geo: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _region_history(wh: Warehouse, source_dir: str) -> DataFrame:
-    geo = wh.table("dim_geo")
+    geo = wh["dim_geo"]
     start = wh.store.save(geo_history_start(geo), "demo_scd2_geo_start")
     changes = region_changes_by_member(geo, feeds.read_table(wh.spark, source_dir, "region_changes"))
     history = scd2_apply(start, changes, "geo_id", "geo_sk", "geo_region", ["effective_date", "change_id"])
@@ -68,7 +114,7 @@ def scd2_region_replay_idempotent(spark: SparkSession, source_dir: str) -> DataF
     """
     wh = Warehouse(spark, source_dir, save_raw=False)
     history = _region_history(wh, source_dir)
-    changes = region_changes_by_member(wh.table("dim_geo"), feeds.read_table(spark, source_dir, "region_changes"))
+    changes = region_changes_by_member(wh["dim_geo"], feeds.read_table(spark, source_dir, "region_changes"))
     done = history.select("geo_id", F.col("effective_start_date").alias("effective_date"),
                           F.col("geo_region").alias("new_value"))
     cond = ((changes["geo_id"] == done["geo_id"]) & (changes["effective_date"] == done["effective_date"])
@@ -78,10 +124,11 @@ def scd2_region_replay_idempotent(spark: SparkSession, source_dir: str) -> DataF
     return wh.store.save(replayed, "demo_scd2_geo_replayed")
 
 
-def scd2_emea_restatement_demo(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
-    """Move every member with region exactly 'EUROPE' to the EMEA region as of `as_of`."""
+def scd2_emea_restatement_demo(spark: SparkSession, source_dir: str, as_of: dt.date | None = dt.date(2024, 6, 1)) -> DataFrame:
+    """Move every member with region exactly 'EUROPE' to the EMEA region as of `as_of` (None: today)."""
+    as_of = as_of or _today()
     wh = Warehouse(spark, source_dir, save_raw=False)
-    geo = wh.table("dim_geo")
+    geo = wh["dim_geo"]
     start = wh.store.save(geo_history_start(geo), "demo_scd2_geo_start")
     staged = wh.store.save(geo.where(F.col("geo_region") == "EUROPE").select(
         "geo_id", "geo_summary", F.lit(EMEA).alias("new_region")), "stg_geo_changes")
@@ -92,7 +139,7 @@ def scd2_emea_restatement_demo(spark: SparkSession, source_dir: str, as_of: dt.d
 def scd3_terminal_boarding_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 3: keep the current and the previous boarding area of every terminal member."""
     wh = Warehouse(spark, source_dir, save_raw=False)
-    term = wh.table("dim_terminal")
+    term = wh["dim_terminal"]
     demo = wh.store.save(term.select("terminal_id", "terminal", F.col("boarding_area").alias("current_boarding_area"),
                                      F.lit(None).cast("string").alias("previous_boarding_area")),
                          "demo_scd3_terminal_start")
@@ -121,7 +168,7 @@ def passengers_by_region_as_of(spark: SparkSession, source_dir: str) -> DataFram
         normalize("geo_summary").alias("geo_summary"), normalize("geo_region").alias("__r")).agg(
         sum_excluding(F.col("passenger_count"), is_activity("THRU / TRANSIT")).alias("p"))
     monthly = monthly.withColumn("__ms", month_start(period_year("date_id"), period_month("date_id")))
-    original = wh.table("dim_geo").select("geo_id", F.col("geo_summary").alias("__s"), F.col("geo_region").alias("__o"))
+    original = wh["dim_geo"].select("geo_id", F.col("geo_summary").alias("__s"), F.col("geo_region").alias("__o"))
     versions = history.join(original, "geo_id").select(
         "__s", "__o", F.col("geo_region").alias("__v"), "effective_start_date", "effective_end_date")
     cond = ((monthly["geo_summary"] == versions["__s"]) & (monthly["__r"] == versions["__o"])

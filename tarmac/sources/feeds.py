@@ -6,6 +6,8 @@ happens later, in the warehouse builders.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,21 +116,33 @@ def document_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "passenger_docs")
 
 
+# Texts that stand for a missing value in a CSV export.
+NULL_TOKENS = ("", "NA", "<NA>", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+               "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+
+
+def column_name(heading: str) -> str:
+    """The column that a heading such as 'GEO Region' stands for: geo_region."""
+    return re.sub("[^a-z0-9]+", "_", heading.lower()).strip("_")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_tokens: tuple[str, ...] = ("", "NA", "N/A", "null", "NULL", "NaN")) -> DataFrame:
-    """Read a headed CSV export of a feed.
+             null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """Read a headed CSV export of a feed, a file or a folder of files.
 
-    Fields are read as text first (doubled quotes are escapes), the listed null tokens become null,
-    and each column is then cast to the declared type. Without a schema the columns stay text.
+    Columns are found by heading, in any order. Fields may hold commas, line breaks and doubled quotes;
+    the listed null tokens become null and all else stays as it is. With a schema each column is cast to
+    its declared type; `record_id`, which exports lack, may be missing and is null then. A file is read by
+    one task, as line breaks within fields leave no place to split it: deliver a large feed as many files.
     """
-    raw = spark.read.csv(path, header=True, escape='"', inferSchema=False)
-    cleaned = raw.select(
-        [F.when(F.col(f"`{c}`").isin(list(null_tokens)), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
-         for c in raw.columns]
-    )
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
+    columns = {column_name(c): F.when(~F.col(f"`{c}`").isin(list(null_tokens)), F.col(f"`{c}`")) for c in raw.columns}
     if schema is None:
-        return cleaned
-    return cleaned.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        return raw.select([value.alias(name) for name, value in columns.items()])
+    missing = set(schema.names) - set(columns) - {"record_id"}
+    if missing:
+        raise ValueError(f"{path} has no column for {', '.join(sorted(missing))}")
+    return raw.select([columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def require_period(df: DataFrame, column: str = "activity_period") -> DataFrame:

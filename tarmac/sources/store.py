@@ -1,27 +1,35 @@
-"""A folder of Parquet tables, one run at a time, in the cluster's shared storage.
+"""Parquet tables in the cluster's shared storage, and the records that say which are current.
 
 Each build writes into a fresh run folder under the shared folder the cluster names in
-`spark.checkpoint.dir` (or, when unset, the SQL warehouse folder). Every table is written in full
-and read back, so the next layer reads saved data rather than recomputing the lineage, and a
-rerun after a stop simply starts a new run folder and rebuilds from the raw feeds.
+`spark.checkpoint.dir`. Every table is written in full and read back, so the next layer reads saved
+data rather than recomputing the lineage. When all tables of a build are there, one small record
+names their folders and row counts: from then on they are the current ones. A build that stops
+before that is never found, and the next one starts from the raw feeds.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+RECORD_SCHEMA = "number long, table_name string, path string, row_count long"
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables, as configured on the session."""
+    """The shared folder for checkpoints and written tables, as configured on the session.
+
+    Only a session on a single machine may leave it unset; its tables then go to the SQL warehouse folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -39,41 +47,77 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tarmac/{purpose}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+class Records:
+    """Finished builds in order, each with the folder and row count of every table it wrote.
+
+    A record is a single file, so it is there whole or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
+        self.folder = folder or f"{shared_root(spark)}/tarmac/records"
+
+    def all(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(RECORD_SCHEMA).parquet(self.folder)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], RECORD_SCHEMA)
+
+    def add(self, tables: DataFrame) -> DataFrame:
+        """Make a build current: `tables` has table_name, path and row_count. Returns the written record."""
+        last = self.all().agg(F.max("number")).first()[0]
+        path = f"{self.folder}/record=r{uuid.uuid4().hex}"
+        number = F.lit((last or 0) + 1).cast("long").alias("number")
+        tables.select(number, "table_name", "path", "row_count").coalesce(1).write.parquet(path)
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(path)
+
+    def read(self, name: str, back: int = 0) -> DataFrame:
+        """Table `name` as its newest finished build left it, or as the build `back` places earlier did."""
+        newest = self.all().where(F.col("table_name") == name).orderBy(F.desc("number"), F.desc("path")).limit(back + 1).collect()
+        if len(newest) <= back:
+            raise LookupError(f"no such build of {name} is recorded in {self.folder}")
+        return self.spark.read.parquet(newest[back].path)
+
+
 class TableStore:
-    """Parquet tables written in full under one root folder, by layer and name."""
+    """The tables of one build, written in full under one root folder by layer and name."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, records: Records | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.row_counts: dict[str, int] = {}
+        self.records = records
+        self._rows: dict[tuple[str, str], Column] = {}
 
     def path(self, name: str, layer: str = "core") -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def save(self, df: DataFrame, name: str, layer: str = "core",
-             partition_by: list[str] | None = None) -> DataFrame:
+    def save(self, df: DataFrame, name: str, layer: str = "core", rows: Column | None = None) -> DataFrame:
         """Write table `name` of `layer` and return the saved table.
 
-        A run folder holds each table once; writing never replaces existing files, so a table
-        name that already exists under the root is an error rather than a silent overwrite.
+        A build writes each table once: a name that already exists under the root is an error. `rows`
+        counts the table's rows for the record where one stored row stands for several.
         """
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name, layer))
-        saved = self.load(name, layer)
-        if partition_by:
-            saved = saved.select(df.columns)
-        return saved
+        df.write.mode("errorifexists").parquet(self.path(name, layer))
+        self._rows[layer, name] = F.count(F.lit(1)) if rows is None else rows
+        return self.load(name, layer)
 
     def load(self, name: str, layer: str = "core") -> DataFrame:
         return self.spark.read.parquet(self.path(name, layer))
 
-    def count(self, name: str, layer: str = "core") -> int:
-        """Row count of a saved table (answered from Parquet footers)."""
-        n = self.load(name, layer).count()
-        self.row_counts[name] = n
-        return n
+    def publish(self) -> DataFrame:
+        """Make the saved tables the current ones, staging tables aside; returns their names and row counts."""
+        counts = [self.load(name, layer).agg(rows.cast("long").alias("row_count"))
+                  .select(F.lit(name).alias("table_name"), F.lit(self.path(name, layer)).alias("path"), "row_count")
+                  for (layer, name), rows in self._rows.items() if layer != "staging"]
+        records = self.records or Records(self.spark)
+        return records.add(reduce(DataFrame.unionByName, counts)).select("table_name", "row_count")
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written once and read back, for steps that need it more than once."""
+    return TableStore(df.sparkSession, new_run_dir(df.sparkSession, purpose)).save(df, "rows", "staging")
 
 
 class SegmentedTable:

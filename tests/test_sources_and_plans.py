@@ -43,7 +43,7 @@ def test_unpartitioned_windows_are_absent(spark, small_dir):
 
 
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
-    df = reports.top_airlines(warehouse.Warehouse(spark, small_dir).table("mart_airline_mix_monthly"))
+    df = reports.top_airlines(warehouse.Warehouse(spark, small_dir)["mart_airline_mix_monthly"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2023)]" in plan
     assert "ReadSchema: struct<year:bigint,operating_airline:string,passengers_excl_transit:bigint>" in plan

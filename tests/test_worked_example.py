@@ -65,22 +65,22 @@ def test_tables_and_marts(built):
     dims = ["dim_date", "dim_airline", "dim_geo", "dim_terminal", "dim_activity", "dim_price_category", "dim_aircraft"]
     assert [counts[d] for d in dims] == [4, 4, 4, 3, 3, 1, 4]
     assert (counts["fact_passenger_monthly"], counts["fact_landings_monthly"]) == (6, 5)
-    assert {r.airline_key for r in built.table("dim_airline").collect()} == {"UA", "AA", "IF", "SKYHOPAIRINC"}
-    assert rows(built.table("mart_airline_mix_monthly"), "date_id", "operating_airline_code", "passengers_excl_transit", "passengers_incl_transit") == [
+    assert {r.airline_key for r in built["dim_airline"].collect()} == {"UA", "AA", "IF", "SKYHOPAIRINC"}
+    assert rows(built["mart_airline_mix_monthly"], "date_id", "operating_airline_code", "passengers_excl_transit", "passengers_incl_transit") == [
         (202201, "SKYHOPAIRINC", 0, 30), (202201, "UA", 800, 800), (202301, "SKYHOPAIRINC", 500, 500), (202301, "UA", 1200, 1250), (202302, "AA", 300, 300)]
-    assert rows(built.table("mart_terminal_load_monthly"), "date_id", "terminal", "boarding_area", "pax_excl_transit", "pax_incl_transit") == [
+    assert rows(built["mart_terminal_load_monthly"], "date_id", "terminal", "boarding_area", "pax_excl_transit", "pax_incl_transit") == [
         (202201, "INTERNATIONAL", "A", 0, 30), (202201, "TERMINAL 3", "F", 800, 800), (202301, "INTERNATIONAL", "A", 500, 500),
         (202301, "TERMINAL 3", "F", 1200, 1250), (202302, None, None, 300, 300)]
-    assert rows(built.table("mart_passengers_per_landing"), "date_id", "passengers_excl_transit", "landings", "passengers_per_landing") == [
+    assert rows(built["mart_passengers_per_landing"], "date_id", "passengers_excl_transit", "landings", "passengers_per_landing") == [
         (202201, 800, 5, 160.0), (202301, 1200, 10, 120.0), (202301, 500, 0, None)]
-    assert rows(built.table("mart_fleet_mix"), "date_id", "body_bucket", "landings", "landed_weight") == [
+    assert rows(built["mart_fleet_mix"], "date_id", "body_bucket", "landings", "landed_weight") == [
         (202201, "NARROW-BODY", 5, 750), (202301, "NARROW-BODY", 8, 1200), (202301, "OTHER", 2, 900), (202301, "WIDE-BODY", 0, 0), (202303, "WIDE-BODY", 3, 1800)]
 
 
 def test_reports(built):
-    mix, kpi, fleet = (built.table(f"mart_{n}") for n in ("airline_mix_monthly", "passengers_per_landing", "fleet_mix"))
+    mix, kpi, fleet = (built[f"mart_{n}"] for n in ("airline_mix_monthly", "passengers_per_landing", "fleet_mix"))
     assert [r.total_pax_excl_transit for r in reports.top_airlines(mix).collect()] == [1200, 500, 300]
-    assert [(r.label, r.total_pax_excl_transit) for r in reports.top_terminals(built.table("mart_terminal_load_monthly")).collect()] == [("TERMINAL 3 - F", 1200), ("INTERNATIONAL - A", 500)]
+    assert [(r.label, r.total_pax_excl_transit) for r in reports.top_terminals(built["mart_terminal_load_monthly"]).collect()] == [("TERMINAL 3 - F", 1200), ("INTERNATIONAL - A", 500)]
     assert [(r.date_id, r.passengers_per_landing) for r in reports.kpi_trend(kpi).collect()] == [(202201, 160.0), (202301, 170.0)]
     assert [r.passengers_per_landing for r in reports.airline_trend(kpi, "UNITED AIRLINES").collect()] == [160.0, 120.0]
     assert [(r.month, r.total_landings) for r in reports.fleet_mix_year(fleet).collect()] == [(1, 8), (1, 2), (1, 0), (3, 3)]
@@ -97,9 +97,9 @@ def test_reports(built):
     (lambda p: [*p[:3], (*p[3][:4], "INTERNATIONAL", *p[3][5:]), *p[4:]], 8, 3410, 1200)])
 def test_members_that_share_a_key_multiply_fact_rows(spark, tmp_path, change, count, passengers, united):
     built = Warehouse(spark, write_feeds(spark, tmp_path, change(PASSENGERS)))
-    fact = passenger_fact_attributes(built.table("fact_passenger_monthly"))
+    fact = passenger_fact_attributes(built["fact_passenger_monthly"], built)
     assert tuple(fact.agg(F.count(F.lit(1)), F.sum("passenger_count")).first()) == (count, passengers)
-    assert reports.top_airlines(built.table("mart_airline_mix_monthly")).first().total_pax_excl_transit == united
+    assert reports.top_airlines(built["mart_airline_mix_monthly"]).first().total_pax_excl_transit == united
 
 
 def test_dimension_changes(spark, source):
