@@ -57,8 +57,20 @@ def _dictionary(texts: list[bytes], size: int, per_text: int) -> bytes:
     return b"\n".join(t[-per_text:] for t in texts[: size // per_text + 1])[-size:]
 
 
+MAX_ROWS = 6000  # labelled rows of each label that a model is fitted on
+
+
+def sample(labels: DataFrame, label: str, order: str, max_rows: int = MAX_ROWS) -> DataFrame:
+    """At most `max_rows` rows of each label (0 bad, 1 good), those that `fit` would choose by the hash of `order`.
+
+    Choosing before texts are joined keeps the texts of all other rows where they are.
+    """
+    good, bad = (labels.where(F.col(label) == y).orderBy(F.xxhash64(order)).limit(max_rows) for y in (1, 0))
+    return good.unionByName(bad)
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "label", order: str = "doc_id",
-        max_rows: int = 6000, max_text_bytes: int = 65536, dictionary_bytes: int = 400_000, bytes_per_text: int = 1000) -> CompressionModel:
+        max_rows: int = MAX_ROWS, max_text_bytes: int = 65536, dictionary_bytes: int = 400_000, bytes_per_text: int = 1000) -> CompressionModel:
     """Fit on at most `max_rows` labelled rows of each label (0 bad, 1 good), chosen by a hash of `order`.
 
     Only this bounded sample, with texts cut at `max_text_bytes`, reaches the driver. Rows with a null

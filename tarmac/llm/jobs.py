@@ -17,7 +17,8 @@ def fit_quality(spark: SparkSession, source_dir: str) -> compression_classifier.
     """The classifier fitted on labelled documents outside the held-out quarter."""
     labels = table(spark, source_dir, "labels").select(F.col("doc_id").alias("id"), "quality").where(~held_out("id"))
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    return compression_classifier.fit(docs.join(labels, docs["doc_id"] == labels["id"]), label="quality")
+    chosen = F.broadcast(compression_classifier.sample(labels, "quality", "id"))  # bounded: a few thousand ids
+    return compression_classifier.fit(docs.join(chosen, docs["doc_id"] == chosen["id"]), label="quality")
 
 
 def held_out(doc_id: str) -> F.Column:

@@ -30,3 +30,9 @@ def test_odd_rows_and_missing_labels(spark):
         rows = classifier.score(df, model).collect()
         assert len(rows) == 4 and all(0 <= r.score <= 1 for r in rows)
     assert classifier.score(empty(spark), none).count() == 0
+
+
+def test_sample_is_bounded_per_label(spark):
+    labels = spark.range(100).select("id", F.when(F.col("id") < 90, F.lit(1)).when(F.col("id") < 95, F.lit(0)).alias("quality"))
+    counts = {r.quality: r["count"] for r in classifier.sample(labels, "quality", "id", max_rows=20).groupBy("quality").count().collect()}
+    assert counts == {1: 20, 0: 5}
