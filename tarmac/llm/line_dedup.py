@@ -86,14 +86,15 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     keyed = with_row_key(docs, doc_id, text).select("row", F.col(doc_id).alias("id"), F.col(text).alias("text"))
     lines = _occurrences(keyed, "text", min_chars)
-    probes = F.filter(F.array(*(p["key"] for p in _probes(F.col("line"), edits, list(range(edits + 1))))), F.isnotnull)
-    filed = lines.select("hash", F.explode(probes).alias("key")).repartition("key")
+    keys = {f"key{i}": p["key"] for i, p in enumerate(_probes(F.col("line"), edits, list(range(edits + 1))))}
+    # copies are put together before anything is filed, so a common line counts once under its keys
+    first = saved(lines.select("hash", "id", "row", "at", *(key.alias(k) for k, key in keys.items())).groupBy("hash").agg(
+        F.min(F.struct("id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n"), *(F.max(k).alias(k) for k in keys)), "line-classes")
+    filed = first.select("hash", F.explode(F.filter(F.array(*keys), F.isnotnull)).alias("key")).repartition("key")
     shared = filed.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least <> most").select("key")
     # keys are unique in `shared`; unlike a semi-join, this join leaves the exchange of `filed` as it is, for both to use
     meeting = filed.join(shared, "key").select("hash").distinct()
-    first = saved(lines.groupBy("hash").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-                  .join(meeting.withColumn("meets", F.lit(True)), "hash", "left"), "line-classes")
-    places = first.where("meets").select("hash", F.col("first.row").alias("row"), F.col("first.at").alias("at"))
+    places = first.join(meeting, "hash").select("hash", F.col("first.row").alias("row"), F.col("first.at").alias("at"))
     texts = keyed.join(places, "row").select("hash", F.get(F.split("text", "\n"), F.col("at")).alias("line")).distinct()
     classes = connected_components(_links(texts, edits)).withColumnRenamed("node", "hash")
     named = first.join(classes, "hash", "left").withColumn("class", F.coalesce("component", "hash"))
