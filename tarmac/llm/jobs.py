@@ -71,10 +71,9 @@ def unique_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shuffle all documents uniformly into 24 shards whose row counts differ by one at most."""
+    dealt = sharding.shuffle_into_shards(table(spark, source_dir, "documents"), ["doc_id", "text"], 24)
     raw = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    docs = table(spark, source_dir, "documents").select("doc_id", (F.length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"))
-    dealt = sharding.shuffle_into_shards(docs, ["doc_id", "size", "text_crc32"], 24)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return dealt.select("doc_id", (F.length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def unique_windows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,19 +42,25 @@ def _draw(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def shuffle_into_shards(docs: DataFrame, columns: list[str], shards: int, seed: int = 0, rows_per_task: int = 500_000) -> DataFrame:
+def _bytes(rows: DataFrame) -> Column:
+    """About how many bytes a row takes."""
+    kinds = {f.name: f.dataType.typeName() for f in rows.schema}
+    return sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) if k in ("string", "binary") else F.lit(8) for c, k in kinds.items()), F.lit(8)).cast("long")
+
+
+def shuffle_into_shards(docs: DataFrame, columns: list[str], shards: int, seed: int = 0, rows_per_task: int = 500_000, bytes_per_task: int = 128_000_000) -> DataFrame:
     """`columns` of every row with `shard` (0 to shards - 1) and `slot` (gapless from 0 within the shard).
 
     The order is a function of the seed and the rows' values, so a repeated task deals alike; rows equal in
-    all columns are interchangeable. No window holds more than about `rows_per_task` rows. The driver sees
-    only one count per source part.
+    all columns are interchangeable. No window holds more than about `rows_per_task` rows or `bytes_per_task`
+    bytes of text. The driver sees only one count per source part.
     """
     def dice(n: int) -> Column:
         return F.xxhash64(F.lit(seed), F.lit(n), *columns)
 
-    total = docs.count()
-    parts = max(16, math.ceil(total / rows_per_task))
     rows = docs.select(*columns)
+    total, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(_bytes(rows)), F.lit(0))).first()
+    parts = max(16, math.ceil(total / rows_per_task), math.ceil(size / bytes_per_task))
     # equal rows have equal hashes; the input partition they come from keeps large groups of them out of one part
     spread = saved(rows.withColumn("__part", F.pmod(dice(1) + F.spark_partition_id() % 8191, F.lit(parts))), "sharding-parts")
     counts = {r[0]: r[1] for r in spread.groupBy("__part").count().collect()}

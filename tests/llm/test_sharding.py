@@ -1,7 +1,9 @@
+import zlib
+
 import numpy as np
 import pytest
 
-from tarmac.llm import sharding
+from tarmac.llm import jobs, sharding
 from tests.llm.rows import empty, frame
 
 
@@ -35,3 +37,23 @@ def test_order_is_random(spark):
     rows = sharding.shuffle_into_shards(frame(spark, [str(i) for i in range(2000)]), ["doc_id"], 2).collect()
     first = [r.doc_id for r in sorted(rows, key=lambda r: r.slot) if r.shard == 0]
     assert abs(np.corrcoef(np.arange(len(first)), first)[0, 1]) < 0.1
+
+
+def test_parts_are_bounded_by_bytes(spark, monkeypatch):
+    seen = []
+    matrix = sharding.communication_matrix
+    monkeypatch.setattr(sharding, "communication_matrix", lambda parts, *rest: seen.append(len(parts)) or matrix(parts, *rest))
+    texts = [f"{i} " * 300 for i in range(400)]
+    rows = sharding.shuffle_into_shards(frame(spark, texts), ["doc_id", "text"], 4, bytes_per_task=10_000).collect()
+    assert {r.doc_id: r.text for r in rows} == {3 * i: t for i, t in enumerate(texts)}
+    assert seen[0] > 30
+
+
+def test_documents_go_to_shards_with_their_texts(spark, tmp_path, monkeypatch):
+    given = []
+    deal = sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda docs, columns, shards: given.append(columns) or deal(docs, columns, shards))
+    frame(spark, ["one", "zwölf", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.document_shards(spark, str(tmp_path)).collect()
+    assert given == [["doc_id", "text"]]
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {0: (11, zlib.crc32(b"one")), 3: (14, zlib.crc32("zwölf".encode())), 6: (8, 0)}
