@@ -145,10 +145,10 @@ def search_index(index: DataFrame, tests: DataFrame, item_id: str = "item_id", t
     queries = tests.where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).select(F.col(item_id).cast("string").alias("i"), F.col(text).cast("binary").alias("t"))
     blocks = max(1, math.ceil((queries.agg(F.sum(F.length("t"))).first()[0] or 0) / query_bytes))
     kind = index.schema["doc_ids"].dataType.elementType.simpleString()
-    schema = f"row long, doc_id {kind}, n_words long, spans array<array<long>>, items array<string>, near_items array<string>"
+    schema = f"block long, place long, doc_id {kind}, n_words long, spans array<array<long>>, items array<string>, near_items array<string>"
     parts = [_searched(index, queries.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == b), width, reach, schema) for b in range(blocks)]
     if blocks == 1:
-        return parts[0].drop("row")
+        return parts[0].drop("block", "place")
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
@@ -157,7 +157,7 @@ def search_index(index: DataFrame, tests: DataFrame, item_id: str = "item_id", t
     def merged(spans: pd.Series) -> pd.Series:
         return spans.map(lambda s: _spans(np.array([x[0] for x in s], np.int64), np.array([x[1] for x in s], np.int64)))
 
-    together = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *(F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near_items")))
+    together = found.groupBy("block", "place").agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *(F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near_items")))
     return together.select("doc_id", "n_words", merged("spans").alias("spans"), *(F.array_sort(F.array_distinct(c)).alias(c) for c in ("items", "near_items")))
 
 
@@ -188,7 +188,7 @@ def _searched(index: DataFrame, queries: DataFrame, width: int, reach: int, sche
                     spans[d] = _spans(start[part][e] - begins, end[part][e] - begins)
                     found[d] = sorted(set(names[item[part][e]]))
                     close[d] = sorted(set(names[item[part][~e]]))
-                yield pd.DataFrame({"row": (row.block << 20) + np.arange(n), "doc_id": pd.Series(list(row.doc_ids), dtype=object), "n_words": np.diff(ends, prepend=0),
+                yield pd.DataFrame({"block": row.block, "place": np.arange(n), "doc_id": pd.Series(list(row.doc_ids), dtype=object), "n_words": np.diff(ends, prepend=0),
                                     "spans": spans, "items": found, "near_items": close})
 
     return index.mapInPandas(matched, schema)

@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from tarmac.llm import decontamination
 from tests.llm.rows import empty, frame, made_texts
 
@@ -59,3 +61,13 @@ def test_clean_documents_stay(spark):
     assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [3, 6, 9]
     assert decontamination.without_contaminated(df, items.limit(0)).count() == 4
     assert decontamination.without_contaminated(empty(spark), items).count() == 0
+
+
+def test_blocks_of_late_partitions_are_searched(spark):
+    texts = made_texts()
+    tests = queries_from(texts)
+    items = spark.createDataFrame(tests, "item_id string, text string")
+    index = decontamination.build_index(frame(spark, texts), block_bytes=500)
+    late = index.withColumn("block", F.col("block") + (100_000 << 32))
+    for query_bytes in (16_000_000, 150):
+        assert found(decontamination.search_index(late, items, query_bytes=query_bytes)) == reference(texts, tests)
