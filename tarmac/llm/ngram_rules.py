@@ -31,15 +31,15 @@ def _buckets(words: str, buckets: int) -> Column:
     return F.concat(one, F.filter(two, F.isnotnull))
 
 
-def fit_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", buckets: int = 1 << 16, max_trusted: int = 20_000) -> list[float]:
+def fit_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", buckets: int = 1 << 16) -> list[float]:
     """The log ratio of each bucket's share in trusted texts to its share in all of `docs`.
 
-    `trusted` holds ids under `doc_id`; at most `max_trusted` of them, chosen by hash, are used, so they can be
-    sent to all tasks. The corpus shares count every text. One count is added to each bucket.
+    `trusted` holds ids under `doc_id`; all of them count, as does every text for the corpus shares. One count is
+    added to each bucket.
     """
-    chosen = trusted.select(F.col(doc_id).alias("trusted_id")).dropna().distinct().orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted)
-    words = docs.select(F.col(doc_id).alias("id"), words_of(F.col(text)).alias("words"))
-    marked = words.join(F.broadcast(chosen), F.col("id") == F.col("trusted_id"), "left")
+    chosen = trusted.select(F.col(doc_id).alias("trusted_id")).dropna().distinct()
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    marked = texts.join(chosen, F.col("id") == F.col("trusted_id"), "left").withColumn("words", words_of(F.col("text")))
     grams = marked.select(F.isnotnull("trusted_id").cast("int").alias("t"), F.explode(_buckets("words", buckets)).alias("bucket"))
     counts = {r.bucket: (r.t, r.n) for r in grams.groupBy("bucket").agg(F.sum("t").alias("t"), F.count(F.lit(1)).alias("n")).collect()}
     target, corpus = (sum(c[i] for c in counts.values()) + buckets for i in (0, 1))

@@ -37,3 +37,8 @@ def test_empty_tables_and_texts(spark):
     assert ratios == [0.0] * 16
     rows = ngram_rules.judge(frame(spark, [None, "", "one"]), ratios).collect()
     assert [(r.score, r.kept) for r in rows] == [(0.0, False)] * 3
+
+
+def test_all_trusted_texts_count(spark):
+    df = spark.range(30_000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text")
+    assert ngram_rules.fit_ratios(df, df, buckets=16) == [0.0] * 16  # the trusted texts are the corpus
