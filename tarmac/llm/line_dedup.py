@@ -45,6 +45,20 @@ def _occurrences(docs: DataFrame, text: str, min_chars: int) -> DataFrame:
     return lines.where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line"))
 
 
+def _last_links(met: DataFrame, edits: int) -> DataFrame:
+    """Links in groups whose own lines differ in no more characters than the edits allow."""
+    own = met.where("own")
+    first = own.groupBy("key").agg(F.min("hash").alias("src"))
+    alike = own.join(first, "key").select("src", F.col("hash").alias("dst"))
+    # a longer line near one of them has a character of its rest, unless all that is left of both can be changed
+    marks = F.array_distinct(F.split("rest", ""))
+    a = own.select("key", F.col("hash").alias("src"), F.col("line").alias("a"), F.explode(F.array_union(marks, F.array(F.lit("")))).alias("mark"))
+    b = met.where("NOT own").select("key", F.col("hash").alias("dst"), F.col("line").alias("b"), F.explode(
+        F.when(F.length("rest") <= edits, F.array(F.lit(""))).otherwise(F.array_remove(marks, ""))).alias("mark"))
+    near = a.join(b, ["key", "mark"]).where(F.levenshtein("a", "b", edits) >= 0)
+    return alike.unionByName(near.select("src", "dst")).distinct()
+
+
 def _links(lines: DataFrame, edits: int) -> DataFrame:
     """(src, dst) hashes of lines that connect all of `lines` (hash, line) within the edit distance."""
     met = lines.select("hash", "line", F.explode(F.filter(F.array(*_probes(F.col("line"), edits, list(range(edits + 1)))), F.isnotnull)).alias("p")).select("hash", "line", "p.*")
@@ -58,9 +72,8 @@ def _links(lines: DataFrame, edits: int) -> DataFrame:
         near = own.join(other, "key").where("src <> dst").where(F.levenshtein("a", "b", edits) >= 0)
         links.append(near.select("src", "dst").distinct())
         crowded = met.join(groups.where(F.col("n") > PAIRED_GROUP).select("key", "least"), "key")
-        # what is left is shorter than the edits allowed: all of the group are near its first line
-        links.append(crowded.where(F.length("rest") <= edits).select(F.col("least").alias("src"), F.col("hash").alias("dst")).distinct())
-        crowded = crowded.where(F.length("rest") > edits)
+        links.append(_last_links(crowded.where(F.length("rest") - F.col("delta") <= edits), edits))
+        crowded = crowded.where(F.length("rest") - F.col("delta") > edits)
         if crowded.isEmpty():
             break
         deeper = []

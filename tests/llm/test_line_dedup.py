@@ -1,6 +1,7 @@
 import random
 
 from tarmac.llm import line_dedup
+from tarmac.operators.graph import connected_components
 from tests.llm.rows import empty, frame, sentence
 
 
@@ -65,3 +66,11 @@ def test_counts_and_empty_table(spark):
     rows = line_dedup.without_repeated_lines(frame(spark, [f"x\n{line}", f"{line}\n{line}!", None]), removed="gone").collect()
     assert {r.doc_id: (r.text, r.gone) for r in rows} == {0: (f"x\n{line}", 0), 3: ("", 2), 6: (None, 0)}
     assert line_dedup.without_repeated_lines(empty(spark)).count() == 0
+
+
+def test_large_group_that_differs_in_one_place(spark):
+    start, end = "a line that is the same at its beginning ", " and at its end"
+    texts = [start + chr(0x4E00 + i) + end for i in range(line_dedup.PAIRED_GROUP + 6)] + [start + chr(0x4E05) + "x" + end]
+    links = line_dedup._links(spark.createDataFrame(list(enumerate(texts)), "hash long, line string"), 1)
+    assert connected_components(links).select("component").distinct().count() == 1
+    assert connected_components(links).count() == len(texts)
