@@ -39,10 +39,10 @@ def _probes(line: Column, edits: int, deltas: list[int]) -> list[Column]:
     return out
 
 
-def _occurrences(docs: DataFrame, text: str, min_chars: int) -> DataFrame:
-    """(row, id, at, line, hash) of every line long enough; row identifies the document by its id and text."""
+def _occurrences(docs: DataFrame, text: str) -> DataFrame:
+    """(row, id, at, line, hash) of every line with a letter or digit; row identifies the document by its id and text."""
     lines = docs.select("row", "id", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    return lines.where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("hash", F.xxhash64("line"))
 
 
 def _last_links(met: DataFrame, edits: int) -> DataFrame:
@@ -90,16 +90,18 @@ def _links(lines: DataFrame, edits: int) -> DataFrame:
     return out.distinct()
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1, min_chars: int = 60) -> DataFrame:
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1, min_chars: int = 30) -> DataFrame:
     """(row, repeated): for each document with repeated lines, its key (see `with_row_key`) and their numbers from 0.
 
-    A line of at least `min_chars` characters is repeated if it belongs to the class of a line that comes
-    earlier, by doc_id and place; a class is all lines linked by steps of at most `edits` edits. Documents
-    without an id come first; equal rows are one document.
+    A line is repeated if it belongs to the class of a line that comes earlier, by doc_id and place. Equal lines
+    are a class; those of at least `min_chars` characters are also linked by steps of at most `edits` edits.
+    Lines without a letter or digit never count.
+    Documents without an id come first; equal rows are one document.
     """
     keyed = with_row_key(docs, doc_id, text).select("row", F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    lines = _occurrences(keyed, "text", min_chars)
-    keys = {f"key{i}": p["key"] for i, p in enumerate(_probes(F.col("line"), edits, list(range(edits + 1))))}
+    lines = _occurrences(keyed, "text").withColumn("compared", F.when(F.length("line") >= min_chars, F.col("line")))
+    probes = _probes(F.col("compared"), edits, list(range(edits + 1)))
+    keys = {f"key{i}": p["key"] for i, p in enumerate(probes)}
     # copies are put together before anything is filed, so a common line counts once under its keys
     first = saved(lines.select("hash", "id", "row", "at", *(key.alias(k) for k, key in keys.items())).groupBy("hash").agg(
         F.min(F.struct("id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n"), *(F.max(k).alias(k) for k in keys)), "line-classes")
@@ -124,7 +126,7 @@ def with_row_key(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return docs.withColumn("row", F.xxhash64(doc_id, text))
 
 
-def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1, min_chars: int = 60, removed: str | None = None) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1, min_chars: int = 30, removed: str | None = None) -> DataFrame:
     """The documents with their repeated lines left out of `text`; all documents and columns stay.
 
     With `removed`, that column tells how many lines went. Null texts stay null, and a document of

@@ -21,8 +21,12 @@ def changed(rng: random.Random, line: str, edits: int) -> str:
     return line
 
 
+def near(a: str, b: str, edits: int) -> bool:
+    return abs(len(a) - len(b)) <= edits and edit_distance(a, b) <= edits
+
+
 def reference(texts: list, edits: int, min_chars: int) -> dict:
-    places = [(i, at, line) for i, t in enumerate(texts) if t is not None for at, line in enumerate(t.split("\n")) if len(line) >= min_chars]
+    places = [(i, at, line) for i, t in enumerate(texts) if t is not None for at, line in enumerate(t.split("\n")) if any(c.isalnum() for c in line)]
     classes = {line: line for _, _, line in places}
     lines = sorted(classes)
 
@@ -33,7 +37,7 @@ def reference(texts: list, edits: int, min_chars: int) -> dict:
 
     for i, a in enumerate(lines):
         for b in lines[:i]:
-            if abs(len(a) - len(b)) <= edits and root(a) != root(b) and edit_distance(a, b) <= edits:
+            if min(len(a), len(b)) >= min_chars and root(a) != root(b) and near(a, b, edits):
                 classes[root(a)] = root(b)
     seen, gone = set(), set()
     for i, at, line in places:
@@ -68,6 +72,11 @@ def test_counts_and_empty_table(spark):
     assert line_dedup.without_repeated_lines(empty(spark)).count() == 0
 
 
+def test_short_lines_are_removed_when_equal(spark):
+    rows = line_dedup.without_repeated_lines(frame(spark, ["Share this\n\n--\nPage 1", "Share this\n\n--\nPage 2"])).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: "Share this\n\n--\nPage 1", 3: "\n--\nPage 2"}
+
+
 def test_large_group_that_differs_in_one_place(spark):
     start, end = "a line that is the same at its beginning ", " and at its end"
     texts = [start + chr(0x4E00 + i) + end for i in range(line_dedup.PAIRED_GROUP + 6)] + [start + chr(0x4E05) + "x" + end]
