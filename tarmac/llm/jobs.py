@@ -64,7 +64,7 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unique_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Leave out of every document the lines that repeat an earlier line of the corpus, exactly or within one edit."""
+    """Leave out of every document the lines that repeat an earlier line of the corpus, exactly or but for one edit or word."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs, removed="n_removed_lines")
 

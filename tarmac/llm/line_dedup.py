@@ -7,6 +7,9 @@ slightly shorter. Lines that meet nowhere are settled by that one shuffle of has
 texts are fetched and compared with the edit distance computed in a band around the diagonal. Where
 many lines share a segment, as with a boilerplate phrase, what is left of them is split and looked up
 again, so no group is ever paired in full.
+
+The same join runs on characters and on words: a line whose words are each replaced by one character of
+their hash is a short text in which a changed word, date or number is one edit, however long it is.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from tarmac.llm.tables import saved
 from tarmac.operators.graph import connected_components
 
 PAIRED_GROUP = 64  # groups up to this size are compared pair by pair
+MIN_WORDS = 8  # in lines of fewer words, one word can be most of what they say
 
 
 def _probes(line: Column, edits: int, deltas: list[int]) -> list[Column]:
@@ -45,6 +49,13 @@ def _occurrences(docs: DataFrame, text: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("hash", F.xxhash64("line"))
 
 
+def _word_marks(line: Column) -> Column:
+    """The line with one character beyond U+FFFF, by hash, for each word; null for lines of few words."""
+    words = F.split(line, " ")
+    codes = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+    return F.when(F.size(words) >= MIN_WORDS, F.decode(F.unhex(F.array_join(codes, "")), "UTF-32"))
+
+
 def _last_links(met: DataFrame, edits: int) -> DataFrame:
     """Links in groups whose own lines differ in no more characters than the edits allow."""
     own = met.where("own")
@@ -94,13 +105,14 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """(row, repeated): for each document with repeated lines, its key (see `with_row_key`) and their numbers from 0.
 
     A line is repeated if it belongs to the class of a line that comes earlier, by doc_id and place. Equal lines
-    are a class; those of at least `min_chars` characters are also linked by steps of at most `edits` edits.
-    Lines without a letter or digit never count.
+    are a class; those of at least `min_chars` characters are also linked by steps of at most `edits` edits or, with
+    `MIN_WORDS` words or more, of one word changed, added or left out. Lines without a letter or digit never count.
     Documents without an id come first; equal rows are one document.
     """
     keyed = with_row_key(docs, doc_id, text).select("row", F.col(doc_id).alias("id"), F.col(text).alias("text"))
     lines = _occurrences(keyed, "text").withColumn("compared", F.when(F.length("line") >= min_chars, F.col("line")))
-    probes = _probes(F.col("compared"), edits, list(range(edits + 1)))
+    lines = lines.withColumn("marks", _word_marks(F.col("compared")))
+    probes = _probes(F.col("compared"), edits, list(range(edits + 1))) + _probes(F.col("marks"), 1, [0, 1])
     keys = {f"key{i}": p["key"] for i, p in enumerate(probes)}
     # copies are put together before anything is filed, so a common line counts once under its keys
     first = saved(lines.select("hash", "id", "row", "at", *(key.alias(k) for k, key in keys.items())).groupBy("hash").agg(
@@ -111,7 +123,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     meeting = filed.join(shared, "key").select("hash").distinct()
     places = first.join(meeting, "hash").select("hash", F.col("first.row").alias("row"), F.col("first.at").alias("at"))
     texts = keyed.join(places, "row").select("hash", F.get(F.split("text", "\n"), F.col("at")).alias("line")).distinct()
-    classes = connected_components(_links(texts, edits)).withColumnRenamed("node", "hash")
+    by_words = texts.select("hash", _word_marks(F.col("line")).alias("line")).dropna()
+    classes = connected_components(_links(texts, edits).unionByName(_links(by_words, 1))).withColumnRenamed("node", "hash")
     named = first.join(classes, "hash", "left").withColumn("class", F.coalesce("component", "hash"))
     # only classes with more than one line in all matter from here
     kept = named.groupBy("class").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).where("lines > 1")

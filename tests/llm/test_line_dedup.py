@@ -22,7 +22,8 @@ def changed(rng: random.Random, line: str, edits: int) -> str:
 
 
 def near(a: str, b: str, edits: int) -> bool:
-    return abs(len(a) - len(b)) <= edits and edit_distance(a, b) <= edits
+    v, w = a.split(" "), b.split(" ")
+    return (abs(len(a) - len(b)) <= edits and edit_distance(a, b) <= edits) or (min(len(v), len(w)) >= 8 and abs(len(v) - len(w)) <= 1 and edit_distance(v, w) <= 1)
 
 
 def reference(texts: list, edits: int, min_chars: int) -> dict:
@@ -72,6 +73,13 @@ def test_counts_and_empty_table(spark):
     assert line_dedup.without_repeated_lines(empty(spark)).count() == 0
 
 
+def test_lines_with_one_word_changed_are_repeats(spark):
+    line = "The town council will meet again on Monday to discuss the new bridge over the river"
+    texts = [line, line.replace("Monday", "Wednesday"), line.replace("new ", ""), line.replace("bridge", "old railway bridge"), line.replace("council", "orchestra").replace("bridge", "concert hall")]
+    rows = line_dedup.without_repeated_lines(frame(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: line, 3: "", 6: "", 9: texts[3], 12: texts[4]}
+
+
 def test_short_lines_are_removed_when_equal(spark):
     rows = line_dedup.without_repeated_lines(frame(spark, ["Share this\n\n--\nPage 1", "Share this\n\n--\nPage 2"])).collect()
     assert {r.doc_id: r.text for r in rows} == {0: "Share this\n\n--\nPage 1", 3: "\n--\nPage 2"}
