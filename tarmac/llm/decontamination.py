@@ -195,6 +195,7 @@ def _searched(index: DataFrame, queries: DataFrame, width: int, reach: int, sche
 
 
 def without_contaminated(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 10) -> DataFrame:
-    """The documents that hold no window of a test text; rows without an id are kept or left out by all such rows together."""
-    hits = search_index(build_index(docs, doc_id, text), tests, width=width).where(F.size("items") > 0).select(F.col("doc_id").alias("__hit")).distinct()
-    return docs.join(hits, docs[doc_id].eqNullSafe(hits["__hit"]), "left_anti")
+    """The documents that hold no window of a test text; rows are told apart by id and text, so ids may be null or repeated."""
+    keyed = docs.select(F.xxhash64(doc_id, text).alias("__row"), F.col(text).alias("text"))
+    hits = search_index(build_index(keyed, "__row"), tests, width=width).where(F.size("items") > 0).select(F.col("doc_id").alias("__hit")).distinct()
+    return docs.join(hits, F.xxhash64(docs[doc_id], docs[text]) == hits["__hit"], "left_anti")

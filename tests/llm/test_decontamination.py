@@ -71,3 +71,9 @@ def test_blocks_of_late_partitions_are_searched(spark):
     late = index.withColumn("block", F.col("block") + (100_000 << 32))
     for query_bytes in (16_000_000, 150):
         assert found(decontamination.search_index(late, items, query_bytes=query_bytes)) == reference(texts, tests)
+
+
+def test_clean_rows_without_or_with_repeated_ids_stay(spark):
+    df = spark.createDataFrame([(None, "a b c"), (None, "d e"), (1, "b c"), (1, "f")], "doc_id long, text string")
+    items = spark.createDataFrame([("i", "b c")], "item_id string, text string")
+    assert sorted(r.text for r in decontamination.without_contaminated(df, items).collect()) == ["d e", "f"]
