@@ -106,7 +106,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The documents with one of each near-duplicate group, the smallest doc_id; rows without an id all stay."""
-    groups = near_duplicates(docs, doc_id, text, shingle, radius)
-    dropped = groups.where("doc_id > component_id").select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped, docs[doc_id] == dropped["__dropped"], "left_anti")
+    """The documents with one of each near-duplicate group: the smallest doc_id, or any row where none has an id."""
+    row = F.xxhash64(doc_id, text)
+    order = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), row.alias("row"))
+    groups = near_duplicates(docs.select(order.alias("order"), F.col(text).alias("text")), "order", "text", shingle, radius)
+    kept = groups.select(F.col("component_id.row").alias("__kept")).distinct()
+    # rows equal in id and text have one key, so one of them is chosen last
+    return docs.withColumn("__row", row).join(kept, F.col("__row") == F.col("__kept"), "left_semi").dropDuplicates(["__row"]).drop("__row")

@@ -71,3 +71,9 @@ def test_long_texts_are_read_in_runs(monkeypatch):
     whole = simhash.simhash(text, 3)
     monkeypatch.setattr(simhash, "_SEGMENT", 50)
     assert simhash.simhash(text, 3) == whole
+
+
+def test_one_row_stays_where_ids_are_null_or_repeated(spark):
+    rows = [(None, "one two three four")] * 3 + [(1, "something else entirely here")] * 2 + [(None, "a third text stands here"), (7, "a third text stands here")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "one two three four"), (1, "something else entirely here"), (7, "a third text stands here")]
