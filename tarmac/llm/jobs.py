@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import chat, compression_classifier, decontamination, line_dedup, ngram_rules, packing, phrase_dedup, sharding, simhash, window_dedup
-from tarmac.llm.tables import table
+from tarmac.llm import (
+    chat, compression_classifier, decontamination, line_dedup, merkle, ngram_rules, packing, phrase_dedup, projection_search, resampling, sharding, simhash,
+    window_dedup,
+)
+from tarmac.llm.tables import saved, table
 
 QUALITY_THRESHOLD = 0.7
 
@@ -91,3 +94,28 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by differences of at most two bits."""
     found = simhash.near_duplicates(table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the five nearest other vectors, by cosine, of every fiftieth vector among all of them."""
+    return projection_search.nearest(table(spark, source_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prove every document part of the dataset's root digest, and show that a changed character count breaks the proof.
+
+    One document in seven is checked with a count that is off by one; its proof must fail.
+    """
+    docs = table(spark, source_dir, "documents")
+    leaf = merkle.digest(*(merkle.field(c) for c in ("doc_id", "source", "lang", "n_chars", "text")))
+    changed = merkle.digest(*(merkle.field(c) for c in ("doc_id", "source", "lang")), merkle.field(F.try_add("n_chars", F.lit(1))), merkle.field("text"))
+    off = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = saved(docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(off, changed).alias("changed")), "merkle-leaves")
+    proven = merkle.manifest(leaves, "leaf", "lang", ["doc_id"]).withColumn("folded_root", merkle.folded(F.coalesce("changed", "leaf")))
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, preferring those that read like the benchmark's texts."""
+    return resampling.resampled(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
