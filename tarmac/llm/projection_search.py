@@ -129,12 +129,12 @@ def search(data: pd.DataFrame, queries: pd.DataFrame, project: Projection, k: in
     for query, bound, vector, point in zip(queries["query"], queries["bound"], asked, project(asked), strict=True):
         away, norm = _distances(low, high, point), np.linalg.norm(vector)
         near, at, step = np.argsort(away, kind="stable"), 0, 1
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
+        best, scores, least = np.zeros(0, np.int64), np.zeros(0), 1 - bound / 2 - 1e-12
         while at < len(near) and away[near[at]] <= reach * bound:
             rows = np.concatenate([order[starts[i]:starts[i + 1]] for i in near[at:at + step]])
             # row by row, so that a score does not depend on which rows are verified together
             found = np.einsum("ij,j->i", vectors[rows], vector) / (norms[rows] * norm)
-            best, scores = np.r_[best, rows], np.r_[scores, found]
+            best, scores = np.r_[best, rows[found >= least]], np.r_[scores, found[found >= least]]
             first = np.argsort(-scores, kind="stable")
             enough = int(np.searchsorted(np.cumsum(copies[best[first]]), k))
             if enough < len(first):
@@ -155,13 +155,14 @@ def _usable(rows: DataFrame, vector: str) -> DataFrame:
 
 
 def nearest(rows: DataFrame, is_query: str, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding", dims: int = 8,
-            confidence: float = 0.97, cell_bytes: int = 32_000_000, sample_rows: int = 200_000, seed: int = 11) -> DataFrame:
+            confidence: float = 0.97, cell_bytes: int = 32_000_000, min_cells: int = 16, sample_rows: int = 200_000, seed: int = 11) -> DataFrame:
     """(query_id, rank, vec_id, score): for every row that satisfies the SQL condition `is_query`, its `k` nearest other rows by cosine.
 
     Ranks go by score, then by the smaller id; with fewer candidates all are returned. Each true neighbour is found with at least the
     given confidence. Vectors that are null, zero or hold null or non-finite components take no part, nor do rows without an
     id; rows that share an id are no candidates for each other. Shorter vectors are read as ending in zeros. The cells are
-    cut by a sample of about `sample_rows` vectors; every vector is then filed. Equal vectors are searched as one, with their
+    cut by a sample of about `sample_rows` vectors; every vector is then filed. There are `min_cells` of them at least, so that small
+    tables are searched by several tasks too. Equal vectors are searched as one, with their
     k + 1 smallest ids, so no group of copies grows a cell.
     """
     usable = _usable(rows.select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"), F.expr(f"coalesce({is_query}, false)").alias("asked")), "vector").dropna(subset=["id"])
@@ -177,7 +178,7 @@ def nearest(rows: DataFrame, is_query: str, k: int = 5, vec_id: str = "vec_id",
     def projected(vectors: pd.Series) -> pd.Series:
         return pd.Series(list(project(project.read(vectors))))
 
-    cells = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total * length * 8 / cell_bytes))
+    cells = max(min_cells, math.ceil(total * length * 8 / cell_bytes))
     chosen = distinct.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) < math.ceil(min(1.0, sample_rows / total) * (1 << 30)))
     sample = np.array([r.point for r in chosen.select(projected("vector").alias("point")).collect()], np.float64).reshape(-1, dims)
     nodes, _ = split_evenly(sample, math.ceil(max(1, len(sample)) / cells))
