@@ -13,9 +13,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+BITMAPS = 16_384  # at most so many are broadcast, 64 MB
 
 
 def words_of(text: Column) -> Column:
@@ -31,16 +33,32 @@ def _buckets(words: str, buckets: int) -> Column:
     return F.concat(one, F.filter(two, F.isnotnull))
 
 
+def _marked(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """`texts` with `trusted`: whether `chosen` has the row's id.
+
+    Whole-number ids become bitmaps of 4 kB for 32,768 neighbouring ids each. Up to `BITMAPS` of them, 64 MB for
+    half a billion dense ids, are sent to all tasks, so that no text moves. Ids of another type or scattered more widely are joined.
+    """
+    if isinstance(texts.schema["id"].dataType, T.IntegralType):
+        bits = chosen.select(F.bitmap_bucket_number("trusted_id").alias("of"), F.bitmap_bit_position("trusted_id").alias("at"))
+        if bits.select("of").distinct().count() <= BITMAPS:
+            maps = bits.groupBy("of").agg(F.bitmap_construct_agg("at").alias("bits"))
+            at = F.bitmap_bit_position("id")
+            byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+            bit = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+            return texts.join(F.broadcast(maps), F.bitmap_bucket_number("id") == F.col("of"), "left").withColumn("trusted", F.coalesce(bit, F.lit(False)))
+    return texts.join(chosen, F.col("id") == F.col("trusted_id"), "left").withColumn("trusted", F.isnotnull("trusted_id"))
+
+
 def fit_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", buckets: int = 1 << 16) -> list[float]:
     """The log ratio of each bucket's share in trusted texts to its share in all of `docs`.
 
     `trusted` holds ids under `doc_id`; all of them count, as does every text for the corpus shares. One count is
     added to each bucket.
     """
-    chosen = trusted.select(F.col(doc_id).alias("trusted_id")).dropna().distinct()
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    marked = texts.join(chosen, F.col("id") == F.col("trusted_id"), "left").withColumn("words", words_of(F.col("text")))
-    grams = marked.select(F.isnotnull("trusted_id").cast("int").alias("t"), F.explode(_buckets("words", buckets)).alias("bucket"))
+    marked = _marked(texts, trusted.select(F.col(doc_id).alias("trusted_id")).dropna().distinct()).withColumn("words", words_of(F.col("text")))
+    grams = marked.select(F.col("trusted").cast("int").alias("t"), F.explode(_buckets("words", buckets)).alias("bucket"))
     counts = {r.bucket: (r.t, r.n) for r in grams.groupBy("bucket").agg(F.sum("t").alias("t"), F.count(F.lit(1)).alias("n")).collect()}
     target, corpus = (sum(c[i] for c in counts.values()) + buckets for i in (0, 1))
     return [math.log((t + 1) / target) - math.log((n + 1) / corpus) for t, n in (counts.get(b, (0, 0)) for b in range(buckets))]
