@@ -9,7 +9,10 @@ that they add up to exactly the tokens there are: full ones, and powers of two f
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
+from struct import pack as pack_ids
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -18,46 +21,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe can begin an ending of its own
+#: The characters that byte-level models have for bytes: printable ones stand for themselves, the others follow from 256 on.
+_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+
 _encoders: dict[int, TextEncoder] = {}
 
 
 class TextEncoder:
     """Token ids of texts, each followed by an end id, as little-endian unsigned 32-bit integers.
 
-    A tokenizer that drops white space gives a text's words the same ids wherever they stand, so
-    each word is encoded once and remembered, up to `max_words` words; other tokenizers get whole texts.
+    A tokenizer that drops white space gives a text's words the same ids wherever they stand, so each word is encoded
+    once and remembered; other tokenizers get whole texts. About `max_words` words are kept: when half of
+    that is new, those not met since the last time are forgotten. Where the tokenizer folds case and cuts off
+    punctuation, plain words go to its model directly, which spares them most of the work.
     """
 
-    def __init__(self, definition: str, end_id: int, max_words: int = 800_000):
+    def __init__(self, definition: str, end_id: int, max_words: int = 1_600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end, self.max_words, self.words = np.array([end_id], "<u4").tobytes(), max_words, {"": b""}
+        self.model = self.tokenizer.model
+        self.end, self.max_words, self.words, self.older, self.tails = np.array([end_id], "<u4").tobytes(), max_words, {"": b""}, {}, {"": b""}
         sample = "Two  words,\nthen 3 more."
         self.by_word = self._ids(sample) == b"".join(map(self._ids, sample.split()))
+        plain = ["Words", "Über,##", "naïve...", "Дом", "雨)"]
+        self.by_model = self.by_word and all(self._plain(w) == self._ids(w) for w in plain)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _modelled(self, text: str) -> bytes:
+        found = [t.id for t in self.model.tokenize(text)]
+        return pack_ids(f"<{len(found)}I", *found)
+
+    def _plain(self, word: str) -> bytes | None:
+        """The ids of a word of letters with or without punctuation after it; None for any other."""
+        core = word.rstrip(PUNCTUATION)
+        if not core.isalpha():
+            return None
+        low = core.lower()
+        if not core.isascii():
+            # these letters' lower case depends on what follows or isn't a letter alone
+            if "İ" in core or "Σ" in core or not is_normalized("NFC", core):
+                return None
+            low = low.encode().decode("latin-1").translate(_BYTES)
+        tail = word[len(core):]
+        if tail not in self.tails:
+            if len(self.tails) > 100_000:
+                self.tails = {"": b""}
+            self.tails[tail] = self._modelled(tail)
+        return self._modelled(low) + self.tails[tail]
+
     def _learn(self, words: list[str]) -> None:
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids, of = np.array(encoded.ids, "<u4"), np.array([-1 if w is None else w for w in encoded.word_ids], np.int64)
-        ends = np.searchsorted(of, np.arange(len(words)), "right").tolist()
-        data, at = ids.tobytes(), 0
-        for word, end in zip(words, ends, strict=True):
-            self.words[word] = data[4 * at:4 * end]
-            at = end
+        ids, of = np.array(encoded.ids, "<u4").tobytes(), np.array([-1 if w is None else w for w in encoded.word_ids], np.int64)
+        ends = (4 * np.searchsorted(of, np.arange(len(words)), "right")).tolist()
+        self.words.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends[:-1]], ends, strict=True))
 
     def encode(self, text: str) -> bytes:
         if not self.by_word or "<|" in text:  # special tokens may hold or adjoin anything
             return self._ids(text) + self.end
-        words = text.replace("\n", " ").split(" ")
-        known = self.words
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) > self.max_words:
-                self.words = known = {"": b""}
-                new = [w for w in dict.fromkeys(words) if w]
-            self._learn(new)
+        if len(self.words) > self.max_words // 2:
+            self.older, self.words = self.words, {"": b""}
+        words, known, other = text.replace("\n", " ").split(" "), self.words, []
+        for w in {w for w in words if w not in known}:
+            ids = self.older.get(w) or (self._plain(w) if self.by_model else None)
+            if ids is None:
+                other.append(w)
+            else:
+                known[w] = ids
+        if other:
+            self._learn(other)
         return b"".join(map(known.__getitem__, words)) + self.end
 
 
@@ -126,8 +160,8 @@ def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
             return out
 
         for batch in batches:
-            for name, value in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
-                names.append(None if pd.isna(name) else name)
+            for name, value in zip(batch["doc_id"], batch["text"], strict=True):
+                names.append(name)
                 ids.append(encoder.encode(value))
                 tokens += len(ids[-1]) // 4
                 if tokens >= group_tokens:
@@ -136,6 +170,7 @@ def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
         if ids:
             yield flush()
 
-    kind = docs.select(doc_id).schema[0].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInPandas(
-        packed, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    # ids travel as text, as pandas would turn numbers beside a null into floats
+    pieces = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInPandas(
+        packed, "doc_id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema[doc_id].dataType))
