@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.llm.rolling import BYTE_CODES, words_of
 from tarmac.llm.tables import saved
@@ -50,8 +51,8 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", blo
                                  "term_ends": [(last + 1).astype("<i4").tobytes()], "positions": [order.astype("<i4").tobytes()]})
 
         for batch in batches:
-            for name, value in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
-                names.append(None if pd.isna(name) else name)
+            for name, value in zip(batch["doc_id"], batch["text"], strict=True):
+                names.append(name)
                 texts.append(bytes(value))
                 size += len(texts[-1])
                 if size >= block_bytes:
@@ -60,9 +61,10 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", blo
         if names:
             yield flush()
 
-    kind = docs.select(doc_id).schema[0].dataType.simpleString()
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
-    return saved(rows.mapInPandas(posted, f"block long, doc_ids array<{kind}>, doc_ends binary, terms binary, term_ends binary, positions binary"), "positional-index")
+    # ids travel as text, as pandas would turn numbers beside a null into floats
+    rows = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+    index = rows.mapInPandas(posted, "block long, doc_ids array<string>, doc_ends binary, terms binary, term_ends binary, positions binary")
+    return saved(index.withColumn("doc_ids", F.col("doc_ids").cast(T.ArrayType(docs.schema[doc_id].dataType))), "positional-index")
 
 
 def _windows(items: list[tuple[str, bytes]], width: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -144,9 +146,7 @@ def search_index(index: DataFrame, tests: DataFrame, item_id: str = "item_id", t
     """
     queries = tests.where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).select(F.col(item_id).cast("string").alias("i"), F.col(text).cast("binary").alias("t"))
     blocks = max(1, math.ceil((queries.agg(F.sum(F.length("t"))).first()[0] or 0) / query_bytes))
-    kind = index.schema["doc_ids"].dataType.elementType.simpleString()
-    schema = f"block long, place long, doc_id {kind}, n_words long, spans array<array<long>>, items array<string>, near_items array<string>"
-    parts = [_searched(index, queries.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == b), width, reach, schema) for b in range(blocks)]
+    parts = [_searched(index, queries.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == b), width, reach) for b in range(blocks)]
     if blocks == 1:
         return parts[0].drop("block", "place")
     found = parts[0]
@@ -161,7 +161,7 @@ def search_index(index: DataFrame, tests: DataFrame, item_id: str = "item_id", t
     return together.select("doc_id", "n_words", merged("spans").alias("spans"), *(F.array_sort(F.array_distinct(c)).alias(c) for c in ("items", "near_items")))
 
 
-def _searched(index: DataFrame, queries: DataFrame, width: int, reach: int, schema: str) -> DataFrame:
+def _searched(index: DataFrame, queries: DataFrame, width: int, reach: int) -> DataFrame:
     items = sorted((r.i, bytes(r.t)) for r in queries.collect())
     names = np.array([i for i, _ in items], object)
     windows = _windows(items, width)
@@ -191,7 +191,9 @@ def _searched(index: DataFrame, queries: DataFrame, width: int, reach: int, sche
                 yield pd.DataFrame({"block": row.block, "place": np.arange(n), "doc_id": pd.Series(list(row.doc_ids), dtype=object), "n_words": np.diff(ends, prepend=0),
                                     "spans": spans, "items": found, "near_items": close})
 
-    return index.mapInPandas(matched, schema)
+    named = index.withColumn("doc_ids", F.col("doc_ids").cast("array<string>")).mapInPandas(
+        matched, "block long, place long, doc_id string, n_words long, spans array<array<long>>, items array<string>, near_items array<string>")
+    return named.withColumn("doc_id", F.col("doc_id").cast(index.schema["doc_ids"].dataType.elementType))
 
 
 def without_contaminated(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 10) -> DataFrame:

@@ -32,12 +32,17 @@ def _unpacked(x: bytes, kind: type) -> np.ndarray:
 
 
 def in_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int) -> tuple[DataFrame, int]:
-    """(block, id, doc_id, text as bytes) and the number of blocks; id orders documents, those without one first."""
+    """(block, id, doc_id as text, text as bytes) and the number of blocks.
+
+    `id` orders documents. Those without an id come first, by a hash of their text, which also deals them over all blocks.
+    The given id travels as text, as pandas would turn numbers beside a null into floats.
+    """
     raw = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
-    return docs.select(F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int").alias("block"), F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"),
-                       F.col(doc_id).alias("doc_id"), raw.alias("text")), blocks
+    order = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID) + F.xxhash64(text).bitwiseAND(F.lit((1 << 40) - 1)))
+    return docs.select(F.pmod(F.xxhash64(order), F.lit(blocks)).cast("int").alias("block"), order.alias("id"),
+                       F.col(doc_id).cast("string").alias("doc_id"), raw.alias("text")), blocks
 
 
 def question(rule: str, block: int, keys: np.ndarray, numbers: np.ndarray, buckets: int) -> pd.DataFrame:
@@ -79,6 +84,11 @@ def _answered(rows: pd.DataFrame) -> pd.DataFrame:
                          "numbers": [_packed(least[p]) for p in parts]}).astype({"block": "int32"})
 
 
+def with_given_ids(found: DataFrame, docs: DataFrame, doc_id: str) -> DataFrame:
+    """`found` with its doc_id, which is text, in the type that it has in `docs`."""
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema[doc_id].dataType))
+
+
 def answers(questions: DataFrame) -> DataFrame:
     return questions.groupBy("bucket", "rule").applyInPandas(_answered, ANSWERS)
 

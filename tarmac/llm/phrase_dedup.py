@@ -72,7 +72,7 @@ def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     A byte goes if a string of `size` bytes covers it that also starts in a document with a smaller integer id.
     Strings never reach across documents, and those of the text as given count, not of what is left. Rows without
-    an id come first; rows with equal ids don't count as earlier than each other. A null text is empty.
+    an id come first, by a hash of their text; rows with equal ids don't count as earlier than each other. A null text is empty.
     """
     blocks, n = meeting.in_blocks(docs, doc_id, text, block_bytes)
 
@@ -121,5 +121,5 @@ def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str
     shared = meeting.answers(meeting.ask(blocks, None, triggers, meeting.QUESTIONS))
     parsed = meeting.answers(meeting.ask(blocks, shared, phrases, meeting.QUESTIONS))
     sorted_strings = meeting.answers(meeting.ask(blocks, parsed, strings, meeting.QUESTIONS))
-    kind = docs.select(doc_id).schema[0].dataType.simpleString()
-    return meeting.ask(blocks, parsed.unionByName(sorted_strings), removed, f"doc_id {kind}, n_bytes long, spans array<array<long>>, kept binary")
+    found = meeting.ask(blocks, parsed.unionByName(sorted_strings), removed, "doc_id string, n_bytes long, spans array<array<long>>, kept binary")
+    return meeting.with_given_ids(found, docs, doc_id)

@@ -52,7 +52,7 @@ def without_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str
     """(doc_id, n_words, n_removed, text) of every row: the words left, joined by single spaces.
 
     A word goes if a window of `size` consecutive words covers it that also starts earlier: in a document with
-    a smaller integer id, or before in the same one. Rows without an id come first, and rows with equal ids follow
+    a smaller integer id, or before in the same one. Rows without an id come first, by a hash of their text, and rows with equal ids follow
     each other in the order of their texts. Null texts have no words.
     """
     blocks, n = meeting.in_blocks(docs, doc_id, text, block_bytes)
@@ -90,5 +90,4 @@ def without_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     sketched = meeting.answers(meeting.ask(blocks, None, sketch, meeting.QUESTIONS))
     first_places = meeting.answers(meeting.ask(blocks, sketched, exact, meeting.QUESTIONS))
-    kind = docs.select(doc_id).schema[0].dataType.simpleString()
-    return meeting.ask(blocks, first_places, removed, f"doc_id {kind}, n_words long, n_removed long, text string")
+    return meeting.with_given_ids(meeting.ask(blocks, first_places, removed, "doc_id string, n_words long, n_removed long, text string"), docs, doc_id)
