@@ -43,6 +43,11 @@ def _probes(line: Column, edits: int, deltas: list[int]) -> list[Column]:
     return out
 
 
+def _lines_at(text: Column | str, places: Column | str) -> Column:
+    """The lines of a text at the given numbers. The text is split once, as the argument of the outer step, and not for each line."""
+    return F.get(F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(places, lambda at: F.get(lines, at))), F.lit(0))
+
+
 def _occurrences(docs: DataFrame, text: str) -> DataFrame:
     """(row, id, at, line, hash) of every line with a letter or digit; row identifies the document by its id and text."""
     lines = docs.select("row", "id", F.posexplode(F.split(text, "\n")).alias("at", "line"))
@@ -121,10 +126,13 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = filed.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least <> most").select("key")
     # keys are unique in `shared`; unlike a semi-join, this join leaves the exchange of `filed` as it is, for both to use
     meeting = filed.join(shared, "key").select("hash").distinct()
-    places = first.join(meeting, "hash").select("hash", F.col("first.row").alias("row"), F.col("first.at").alias("at"))
-    texts = keyed.join(places, "row").select("hash", F.get(F.split("text", "\n"), F.col("at")).alias("line")).distinct()
+    places = first.join(meeting, "hash").groupBy("first.row").agg(F.collect_list(F.struct("first.at", "hash")).alias("places"))
+    fetched = keyed.dropDuplicates(["row"]).join(places, "row").withColumn("lines", _lines_at("text", F.col("places.at")))
+    texts = saved(fetched.select(F.inline(F.arrays_zip(F.col("places.hash").alias("hash"), F.col("lines").alias("line")))), "line-texts")
     by_words = texts.select("hash", _word_marks(F.col("line")).alias("line")).dropna()
-    classes = connected_components(_links(texts, edits).unionByName(_links(by_words, 1))).withColumnRenamed("node", "hash")
+    # word marks lie beyond the characters of nearly all texts, so both kinds can be linked at once
+    links = _links(texts.unionByName(by_words), 1) if edits == 1 else _links(texts, edits).unionByName(_links(by_words, 1))
+    classes = connected_components(links).withColumnRenamed("node", "hash")
     named = first.join(classes, "hash", "left").withColumn("class", F.coalesce("component", "hash"))
     # only classes with more than one line in all matter from here
     kept = named.groupBy("class").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).where("lines > 1")
@@ -147,6 +155,7 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     gone = repeated_lines(docs, doc_id, text, edits, min_chars).select(F.col("row").alias("__row"), F.col("repeated").alias("__repeated"))
     joined = docs.withColumn("__key", F.xxhash64(doc_id, text)).join(gone, F.col("__key") == F.col("__row"), "left")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("__repeated", i)), "\n")
+    others = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1), "__repeated")
+    kept = F.array_join(_lines_at(text, others), "\n")
     columns = [F.when(F.col("__repeated").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else F.col(c) for c in docs.columns if c != removed]
     return joined.select(*columns, *([F.coalesce(F.size("__repeated"), F.lit(0)).cast("long").alias(removed)] if removed else []))

@@ -1,4 +1,5 @@
 import random
+import time
 
 from tarmac.llm import line_dedup
 from tarmac.operators.graph import connected_components
@@ -91,3 +92,13 @@ def test_large_group_that_differs_in_one_place(spark):
     links = line_dedup._links(spark.createDataFrame(list(enumerate(texts)), "hash long, line string"), 1)
     assert connected_components(links).select("component").distinct().count() == 1
     assert connected_components(links).count() == len(texts)
+
+
+def test_long_texts_are_split_once(spark):
+    rng = random.Random(8)
+    base = [sentence(rng, 9) + f" {i}" for i in range(6000)]
+    df = spark.createDataFrame([(1, "\n".join(base)), (2, "\n".join(b if i % 3 else b[::-1] for i, b in enumerate(base)))], "doc_id long, text string")
+    start = time.monotonic()
+    rows = {r.doc_id: r for r in line_dedup.without_repeated_lines(df, removed="gone").collect()}
+    assert (rows[1].gone, rows[2].gone) == (0, 4000) and rows[2].text == "\n".join(b[::-1] for b in base[::3])
+    assert time.monotonic() - start < 120  # splitting the text again for every line takes far longer
