@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import month_start, normalize, period_month, period_year
 from tarmac.operators.aggregates import sum_excluding
+from tarmac.operators.asof import as_of
 from tarmac.operators.scd import OPEN_END, OPEN_START, in_effect, scd1_apply, scd2_apply, scd2_init, scd3_apply
 from tarmac.plans.base import is_activity, operating_key
 from tarmac.plans.warehouse import Warehouse
@@ -154,6 +155,24 @@ def scd3_terminal_boarding_area(spark: SparkSession, source_dir: str) -> DataFra
     return wh.store.save(out, "demo_scd3_terminal")
 
 
+def landings_in_effect(landings: DataFrame, history: DataFrame, geo: DataFrame) -> DataFrame:
+    """Monthly landings by summary and the region in effect at each month's start; unknown members keep their own region."""
+    monthly = landings.groupBy(F.col("activity_period").cast("long").alias("date_id"), normalize("geo_summary").alias("geo_summary"),
+                               normalize("geo_region").alias("member_region")).agg(F.sum("landing_count").alias("n"))
+    monthly = monthly.withColumn("month_start", month_start(period_year("date_id"), period_month("date_id")))
+    members = geo.select("geo_id", "geo_summary", F.col("geo_region").alias("member_region"))
+    versions = history.drop("geo_summary").join(members, "geo_id").select("geo_summary", "member_region", "geo_region", "effective_start_date", "effective_end_date")
+    found = as_of(monthly, versions, ["geo_summary", "member_region"], "month_start", "effective_start_date", "effective_end_date")
+    region = F.when(F.col("version").isNotNull(), F.col("version.geo_region")).otherwise(F.col("member_region"))
+    return found.groupBy("date_id", "geo_summary", region.alias("region_in_effect")).agg(F.sum("n").cast("long").alias("landings"))
+
+
+def landings_by_region_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly landings by the region in effect at each month's start, looked up in the saved region history."""
+    wh = Warehouse(spark, source_dir, save_raw=False)
+    return landings_in_effect(feeds.landings(spark, source_dir), _region_history(wh, source_dir), wh["dim_geo"])
+
+
 def passengers_by_region_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly non-transit passengers by the region in effect at each month's start (type 2 lookup).
 

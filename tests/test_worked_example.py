@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.graph import connected_components
 from tarmac.plans import incremental, models, reports, scd
-from tarmac.plans.warehouse import Warehouse, passenger_fact_attributes
+from tarmac.plans.warehouse import Warehouse, build_fact_landings_monthly, passenger_fact_attributes
 from tarmac.sources import feeds
 from tarmac.sources.store import SegmentedTable
 
@@ -43,6 +43,8 @@ def write_feeds(spark, folder, passengers):
     renames = [(1, "UA", "UNITED AIRLINES, INC.", day, WHEN), (2, "AA", "AMERICAN AIRLINES, INC.", day, WHEN), (3, "ZZ", "NOBODY", day, WHEN)]
     spark.createDataFrame(renames, feeds.AIRLINE_RENAME_SCHEMA).write.parquet(f"{folder}/airline_renames.parquet")
     spark.createDataFrame([(1, "International", "Europe", "EMEA", day)], feeds.REGION_CHANGE_SCHEMA).write.parquet(f"{folder}/region_changes.parquet")
+    gates = [(1, " terminal 3 ", "f", "G", day), (3, "Terminal 3", "F", "H", day), (2, "International", "A", "A", day), (4, "Terminal 3", None, "X", day), (5, "Nowhere", "A", "B", day)]
+    spark.createDataFrame(gates, feeds.GATE_CHANGE_SCHEMA).write.parquet(f"{folder}/gate_changes.parquet")
     return str(folder)
 
 
@@ -147,3 +149,25 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, source, tmp_path, mon
 def test_load_time_filter_reaches_the_files(spark, source):
     plan = incremental.loaded_after(feeds.passengers(spark, source), WHEN.replace(tzinfo=dt.timezone.utc))._jdf.queryExecution().toString()
     assert "GreaterThan(data_loaded_at" in plan
+
+
+def test_boarding_areas_keep_their_previous_value(spark, source):
+    got = rows(scd.scd3_terminal_boarding_area(spark, source), "terminal", "current_boarding_area", "previous_boarding_area")
+    assert got == [("INTERNATIONAL", "A", "A"), ("TERMINAL 3", "H", "G"), (None, "B", None)]
+
+
+def test_europe_moves_to_a_wider_region(spark, source):
+    got = rows(scd.scd2_emea_restatement_demo(spark, source), "geo_summary", "geo_region", "effective_start_date", "effective_end_date", "is_current")
+    start, day, end = dt.date(1900, 1, 1), dt.date(2024, 6, 1), dt.date(9999, 12, 31)
+    europe = [r for r in got if r[0] == "INTERNATIONAL" and r[1] != "ANTARCTICA"]
+    assert europe == [("INTERNATIONAL", "EMEA (EUROPE+MIDDLE EAST)", day, end, True), ("INTERNATIONAL", "EUROPE", start, day, False)]
+    assert all(r[2:] == (start, end, True) for r in got if r not in europe) and len(got) == 5
+
+
+def test_landings_multiply_with_the_names_of_their_airline(spark, tmp_path):
+    # one key with two names: each landings group appears once under either
+    second = write_feeds(spark, tmp_path / "feeds", [*PASSENGERS, (202301, ("United Express", "UA"), NORTH, "Enplaned", "Terminal 3", "F", 1)])
+    got = build_fact_landings_monthly(spark, second).where("date_id = 202201").collect()
+    assert sorted((r.operating_airline_name, r.published_airline_name) for r in got) == [(a, b) for a in ("UNITED AIRLINES", "UNITED EXPRESS") for b in ("UNITED AIRLINES", "UNITED EXPRESS")]
+    assert {(r.operating_airline_key, r.aircraft_model, r.landing_count, r.total_landed_weight) for r in got} == {("UA", "B737", 5, 750)}
+    assert build_fact_landings_monthly(spark, second).where("aircraft_model = 'B777'").count() == 0  # no version, so no member
