@@ -53,10 +53,6 @@ def _expand(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return np.c_[np.ones(len(q)), q, q ** 2, q[:, 0] * q[:, 1]]
 
 
-def _dictionary(texts: list[bytes], size: int, per_text: int) -> bytes:
-    return b"\n".join(t[-per_text:] for t in texts[: size // per_text + 1])[-size:]
-
-
 MAX_ROWS = 6000  # labelled rows of each label that a model is fitted on
 
 
@@ -70,24 +66,33 @@ def sample(labels: DataFrame, label: str, order: str, max_rows: int = MAX_ROWS)
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "label", order: str = "doc_id",
-        max_rows: int = MAX_ROWS, max_text_bytes: int = 65536, dictionary_bytes: int = 400_000, bytes_per_text: int = 1000) -> CompressionModel:
-    """Fit on at most `max_rows` labelled rows of each label (0 bad, 1 good), chosen by a hash of `order`.
+        max_rows: int = MAX_ROWS, dictionary_bytes: int = 400_000, bytes_per_text: int = 1000) -> CompressionModel:
+    """Fit on about `max_rows` labelled rows of each label (0 bad, 1 good), those with the least hash of `order`.
 
-    Only this bounded sample, with texts cut at `max_text_bytes`, reaches the driver. Rows with a null
-    text or label are left out. With one label missing, every text scores that label's share.
+    The dictionaries hold the ends of the first few hundred texts of each label, half of them at most. The sample's whole texts are compressed by tasks; only
+    the dictionaries and two numbers a text reach the driver. Rows with a null text or label are left out. With one
+    label missing, every text scores that label's share. The score follows the labels' shares in the sample.
     """
-    rows = labelled.where(F.col(text).isNotNull()).select(
-        F.substring(F.col(text).cast("binary"), 1, max_text_bytes).alias("t"), F.col(label).cast("int").alias("y"), F.xxhash64(order).alias("o"))
-    sides = [[bytes(r.t) for r in rows.where(F.col("y") == y).orderBy("o", "t").limit(max_rows).collect()] for y in (1, 0)]
-    good, bad = (_dictionary(s, dictionary_bytes, bytes_per_text) for s in sides)
-    # texts whose ends are in a dictionary would look closer to it than new ones do: calibrate on the others when there are enough
+    rows = labelled.where(F.col(text).isNotNull()).select(F.col(text).cast("binary").alias("t"), F.col(label).cast("int").alias("y"), F.xxhash64(order).alias("o")).where("y IN (0, 1)")
     used = dictionary_bytes // bytes_per_text + 1
-    held = [s[used:] if len(s) >= 3 * used else s for s in sides]
-    x = _features(held[0] + held[1], good, bad)
-    y = np.r_[np.ones(len(held[0])), np.zeros(len(held[1]))]
-    # weights restore the labels' shares, which the cap on rows may have changed
-    share = [sum(1 for _ in s) for s in held]
+    hashes = [[r.o for r in rows.where(F.col("y") == y).select("o").orderBy("o").limit(max_rows).collect()] for y in (1, 0)]
+    # texts whose ends are in a dictionary look closer to it than new ones do, so the others calibrate the score
+    upto = lambda h, n: F.col("o") <= F.lit(h[:n][-1]) if h[:n] else F.lit(False)
+    first = [upto(h, min(used, -(-len(h) // 2))) for h in hashes]
+    rest = [upto(h, max_rows) & (~f if len(h) > 1 else F.lit(True)) for h, f in zip(hashes, first, strict=True)]
+    of_side = lambda good, bad: F.when(F.col("y") == 1, good).otherwise(bad)
+    ends = rows.where(of_side(*first)).select("y", "o", F.substring("t", F.greatest(F.length("t") - bytes_per_text, F.lit(0)) + 1, F.lit(bytes_per_text)).alias("end")).orderBy("o", "end").collect()
+    good, bad = (b"\n".join(bytes(r.end) for r in ends if r.y == y)[-dictionary_bytes:] for y in (1, 0))
+
+    @F.pandas_udf("array<double>")
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for b in batches:
+            yield pd.Series(list(_features([bytes(t) for t in b], good, bad)))
+
+    found = rows.where(of_side(*rest)).select("y", "o", features("t").alias("x")).orderBy("o", "x").collect()
+    x, y = np.array([r.x for r in found], float).reshape(-1, 2), np.array([r.y for r in found], float)
     mean, scale = (x.mean(0), x.std(0) + 1e-9) if len(x) else (np.zeros(2), np.ones(2))
+    share = [(y == 1).sum(), (y == 0).sum()]
     a, w = _expand(x, mean, scale), np.zeros(6)
     if min(share) == 0:
         w[0] = 4.0 if share[0] else -4.0
