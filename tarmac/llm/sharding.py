@@ -51,13 +51,14 @@ def _bytes(rows: DataFrame) -> Column:
 def shuffle_into_shards(docs: DataFrame, columns: list[str], shards: int, seed: int = 0, rows_per_task: int = 500_000, bytes_per_task: int = 128_000_000) -> DataFrame:
     """`columns` of every row with `shard` (0 to shards - 1) and `slot` (gapless from 0 within the shard).
 
-    The order is a function of the seed and the rows' values, so a repeated task deals alike; rows equal in
-    all columns are interchangeable. No window holds more than about `rows_per_task` rows or `bytes_per_task`
+    Input columns of these two names are replaced. The order is a function of the seed, the rows' values and the input partition they
+    come from, so a repeated task deals alike, while the same rows in other files may be dealt otherwise; rows equal in all columns are interchangeable. No window holds more than about `rows_per_task` rows or `bytes_per_task`
     bytes of text. The driver sees only one count per source part.
     """
     def dice(n: int) -> Column:
         return F.xxhash64(F.lit(seed), F.lit(n), *columns)
 
+    columns = [c for c in columns if c not in ("shard", "slot")]
     rows = docs.select(*columns)
     total, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(_bytes(rows)), F.lit(0))).first()
     parts = max(16, math.ceil(total / rows_per_task), math.ceil(size / bytes_per_task))

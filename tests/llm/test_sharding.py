@@ -22,6 +22,9 @@ def test_equal_rows_and_nulls(spark):
     rows = sharding.shuffle_into_shards(df, ["doc_id", "text"], 4).collect()
     assert sorted((r.shard, r.slot) for r in rows) == [(s, i) for s in range(4) for i in range(25)]
     assert sharding.shuffle_into_shards(empty(spark), ["doc_id"], 4).count() == 0
+    clash = df.selectExpr("*", "'x' AS shard", "'y' AS slot")
+    again = sharding.shuffle_into_shards(clash, clash.columns, 4)
+    assert again.columns == ["doc_id", "text", "shard", "slot"] and {r.shard for r in again.collect()} == {0, 1, 2, 3}
 
 
 def test_counts_follow_the_hypergeometric_distribution():
