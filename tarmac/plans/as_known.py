@@ -7,8 +7,6 @@ could know them; a running maximum over the reports of an airline then gives eac
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
