@@ -21,7 +21,7 @@ from tarmac.plans import sqltext
 from tarmac.plans.base import non_transit_pax, operating_key
 from tarmac.sources import feeds
 from tarmac.sources.store import Records, TableStore
-from tarmac.streaming.ingest import file_stream
+from tarmac.streaming.ingest import file_stream, state_on_disk
 
 ALLOWANCE_DAYS = 90
 GROUP = ["date_id", "operating_airline_key", "closed_at"]
@@ -105,8 +105,9 @@ def close_months(spark: SparkSession, passenger_dir: str, landing_dir: str, root
     when more files are there.
     """
     arriving = (file_stream(spark, folder, schema, files_per_batch) for folder, schema in ((passenger_dir, feeds.PASSENGER_SCHEMA), (landing_dir, feeds.LANDING_SCHEMA)))
-    query = (both_feeds(*arriving, allowance_days).writeStream.option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(advance(root)).trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (both_feeds(*arriving, allowance_days).writeStream.option("checkpointLocation", f"{root}/checkpoint")
+                 .foreachBatch(advance(root)).trigger(availableNow=True).start())
     query.awaitTermination()
     return published_months(spark, root)
 

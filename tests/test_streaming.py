@@ -59,3 +59,10 @@ def test_document_stream_equals_latest_revisions(spark, small_dir, tmp_path):
 def test_late_arrival_matches_reference_sql(spark, request, where):
     source = request.getfixturevalue(where)
     assert_same(lateness.late_arrival_cutoff(spark, source), duck(source), lateness.LATE_ARRIVAL_CUTOFF_SQL)
+
+
+def test_stream_state_is_kept_on_disk(spark, small_dir, tmp_path):
+    stage(spark, feeds.landings(spark, small_dir), str(tmp_path / "in"), 1)
+    ingest.ingest_landings(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert list((tmp_path / "ck" / "state").rglob("*.changelog")) and not list((tmp_path / "ck" / "state").rglob("*.delta"))
+    assert spark.conf.get(f"{ingest.STATE_STORE}.providerClass", None) is None
