@@ -56,26 +56,38 @@ def _current(records: Records, name: str, schema: str) -> DataFrame:
         return records.spark.createDataFrame([], schema)
 
 
-def advance(root: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink that adds a batch of rows to the open months and publishes those that close with it."""
+def _closed(progress: DataFrame) -> Column:
+    """Whether both feeds have got past a month's closing time."""
+    reached = progress.agg(F.when(F.count(F.lit(1)) == 2, F.unix_micros(F.min("reached")))).first()[0]
+    return F.coalesce(F.unix_micros("closed_at") <= F.lit(reached).cast("long"), F.lit(False))
+
+
+def advance(root: str, spark: SparkSession | None = None) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink that adds a batch of rows to the open months and publishes those that close with it.
+
+    The batch is written once and summed up once; all else works on these sums. That is done in the session `spark`,
+    if given, as the session of a stream can't fit the number of tasks to small tables.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = Records(batch.sparkSession, f"{root}/records")
+        session = spark or batch.sparkSession
+        records = Records(session, f"{root}/records")
         if records.all().where(F.col("path").contains(f"/batch-{batch_id}-")).limit(1).count():
             return
-        store = TableStore(batch.sparkSession, f"{root}/batches/batch-{batch_id}-{uuid.uuid4().hex}", records)
+        store = TableStore(session, f"{root}/batches/batch-{batch_id}-{uuid.uuid4().hex}", records)
+        rows = store.save(batch, "rows", "staging")
         before = _current(records, "progress", PROGRESS)
-        batch = batch.persist()
-        progress = store.save(before.unionByName(batch.select("feed", F.col("data_loaded_at").alias("reached"))).groupBy("feed").agg(F.max("reached").alias("reached")), "progress")
-        passed = [df.agg(F.when(F.count(F.lit(1)) == 2, F.unix_micros(F.min("reached")))).first()[0] for df in (before, progress)]
-        past, due = (F.coalesce(F.unix_micros("closed_at") <= F.lit(p).cast("long"), F.lit(False)) for p in passed)
-        counted = (F.col("data_loaded_at") < F.col("closed_at")) & ~past
-        sums = _current(records, "open_months", OPEN).unionByName(batch.where(counted).select(*GROUP, "passengers_excl_transit", "landings"))
-        sums = sums.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in ("passengers_excl_transit", "landings")))
+        counted = (F.col("data_loaded_at") < F.col("closed_at")) & ~_closed(before)
+        measures = ["passengers_excl_transit", "landings"]
+        tallies = store.save(rows.groupBy("feed", *GROUP, counted.alias("counted")).agg(
+            F.max("data_loaded_at").alias("reached"), *(F.sum(c).alias(c) for c in measures)), "tallies", "staging")
+        progress = store.save(before.unionByName(tallies.select("feed", "reached")).groupBy("feed").agg(F.max("reached").alias("reached")), "progress")
+        due = _closed(progress)
+        sums = _current(records, "open_months", OPEN).unionByName(tallies.where("counted").select(*GROUP, *measures))
+        sums = sums.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in measures))
         store.save(sums.where(~due), "open_months")
         store.save(sums.where(due), "published")
-        store.save(batch.where(~counted), "corrections")
+        store.save(rows.where(~counted), "corrections")
         store.publish()
-        batch.unpersist()
     return write
 
 
@@ -107,7 +119,7 @@ def close_months(spark: SparkSession, passenger_dir: str, landing_dir: str, root
     arriving = (file_stream(spark, folder, schema, files_per_batch) for folder, schema in ((passenger_dir, feeds.PASSENGER_SCHEMA), (landing_dir, feeds.LANDING_SCHEMA)))
     with state_on_disk(spark):
         query = (both_feeds(*arriving, allowance_days).writeStream.option("checkpointLocation", f"{root}/checkpoint")
-                 .foreachBatch(advance(root)).trigger(availableNow=True).start())
+                 .foreachBatch(advance(root, spark)).trigger(availableNow=True).start())
     query.awaitTermination()
     return published_months(spark, root)
 

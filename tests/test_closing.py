@@ -49,3 +49,12 @@ def test_published_months_match_reference_sql(spark, small_dir, tmp_path, slices
             deliver(rows.where(at == i), tmp_path / name)
     got = closing.close_months(spark, str(tmp_path / "p"), str(tmp_path / "l"), str(tmp_path / "out"))
     assert_same(got, duck(small_dir), closing.STREAMING_MONTH_CLOSE_SQL)
+
+
+def test_sums_of_a_batch_are_small_tables_in_one_file(spark, tmp_path):
+    pax, land, out = tmp_path / "p", tmp_path / "l", tmp_path / "out"
+    deliver(passenger_rows(spark, [(i, 202001, f"A{i}", "A", 10, CLOSED - SECOND) for i in range(40)]), pax)
+    deliver(landing_rows(spark, [(i, 202001, f"A{i}", "A", 2, CLOSED - SECOND) for i in range(40)]), land)
+    assert closing.close_months(spark, str(pax), str(land), str(out)).count() == 0
+    files = list(out.glob("batches/*/core/open_months/*.parquet"))
+    assert len(files) == 1 and spark.read.parquet(str(files[0])).count() == 40
