@@ -82,13 +82,16 @@ def _links(lines: DataFrame, edits: int) -> DataFrame:
     while True:
         met = saved(met, "line-segments")
         groups = met.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("hash").alias("least"), F.max("hash").alias("most")).where("least <> most")
+        crowds = saved(groups.where(F.col("n") > PAIRED_GROUP).select("key"), "line-crowds")
         pairs = groups.where(F.col("n") <= PAIRED_GROUP).select("key")
         own = met.where("own").join(pairs, "key").select("key", F.col("hash").alias("src"), F.col("line").alias("a"))
         other = met.select("key", F.col("hash").alias("dst"), F.col("line").alias("b"))
         near = own.join(other, "key").where("src <> dst").where(F.levenshtein("a", "b", edits) >= 0)
-        links.append(near.select("src", "dst").distinct())
-        crowded = met.join(groups.where(F.col("n") > PAIRED_GROUP).select("key", "least"), "key")
-        links.append(_last_links(crowded.where(F.length("rest") - F.col("delta") <= edits), edits))
+        crowded = met.join(crowds, "key")
+        last = _last_links(crowded.where(F.length("rest") - F.col("delta") <= edits), edits)
+        found = near.select("src", "dst").unionByName(last).distinct()
+        # those of split groups are written at once, so no plan grows with the number of times that groups are split
+        links.append(saved(found, "line-links") if links else found)
         crowded = crowded.where(F.length("rest") - F.col("delta") > edits)
         if crowded.isEmpty():
             break
