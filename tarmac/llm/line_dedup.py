@@ -43,6 +43,16 @@ def _probes(line: Column, edits: int, deltas: list[int]) -> list[Column]:
     return out
 
 
+def _word_keys(words: Column) -> list[Column]:
+    """Keys of which two lines share one if they differ in at most one word: the first and last half of their words, as many or one fewer."""
+    keys = []
+    for length in (F.size(words), F.size(words) - 1):
+        half = F.floor(length / 2).cast("int")
+        for i, (start, n) in enumerate(((F.lit(1), half), (half - length, length - half))):  # below 0, places count from the end
+            keys.append(F.when(F.size(words) >= MIN_WORDS, F.xxhash64(length, F.lit(i), F.slice(words, start, n))))
+    return keys
+
+
 def _lines_at(text: Column | str, places: Column | str) -> Column:
     """The lines of a text at the given numbers. The text is split once, as the argument of the outer step, and not for each line."""
     return F.get(F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(places, lambda at: F.get(lines, at))), F.lit(0))
@@ -119,18 +129,19 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     keyed = with_row_key(docs, doc_id, text).select("row", F.col(doc_id).alias("id"), F.col(text).alias("text"))
     lines = _occurrences(keyed, "text").withColumn("compared", F.when(F.length("line") >= min_chars, F.col("line")))
-    lines = lines.withColumn("marks", _word_marks(F.col("compared")))
-    probes = _probes(F.col("compared"), edits, list(range(edits + 1))) + _probes(F.col("marks"), 1, [0, 1])
-    keys = {f"key{i}": p["key"] for i, p in enumerate(probes)}
+    lines = lines.withColumn("words", F.split("compared", " "))
+    probes = _probes(F.col("compared"), edits, list(range(edits + 1)))
+    keys = {f"key{i}": key for i, key in enumerate([*(p["key"] for p in probes), *_word_keys(F.col("words"))])}
     # copies are put together before anything is filed, so a common line counts once under its keys
     first = saved(lines.select("hash", "id", "row", "at", *(key.alias(k) for k, key in keys.items())).groupBy("hash").agg(
         F.min(F.struct("id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n"), *(F.max(k).alias(k) for k in keys)), "line-classes")
-    filed = first.select("hash", F.explode(F.filter(F.array(*keys), F.isnotnull)).alias("key")).repartition("key")
+    # the join below would add these conditions to its own side only, and `filed` would be dealt out twice
+    filed = first.select("hash", F.explode(F.array(*keys)).alias("key")).where("hash IS NOT NULL AND key IS NOT NULL").repartition("key")
     shared = filed.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least <> most").select("key")
     # keys are unique in `shared`; unlike a semi-join, this join leaves the exchange of `filed` as it is, for both to use
     meeting = filed.join(shared, "key").select("hash").distinct()
     places = first.join(meeting, "hash").groupBy("first.row").agg(F.collect_list(F.struct("first.at", "hash")).alias("places"))
-    fetched = keyed.dropDuplicates(["row"]).join(places, "row").withColumn("lines", _lines_at("text", F.col("places.at")))
+    fetched = keyed.join(places, "row").dropDuplicates(["row"]).withColumn("lines", _lines_at("text", F.col("places.at")))
     texts = saved(fetched.select(F.inline(F.arrays_zip(F.col("places.hash").alias("hash"), F.col("lines").alias("line")))), "line-texts")
     by_words = texts.select("hash", _word_marks(F.col("line")).alias("line")).dropna()
     # word marks lie beyond the characters of nearly all texts, so both kinds can be linked at once

@@ -102,3 +102,20 @@ def test_long_texts_are_split_once(spark):
     rows = {r.doc_id: r for r in line_dedup.without_repeated_lines(df, removed="gone").collect()}
     assert (rows[1].gone, rows[2].gone) == (0, 4000) and rows[2].text == "\n".join(b[::-1] for b in base[::3])
     assert time.monotonic() - start < 120  # splitting the text again for every line takes far longer
+
+
+def test_keys_of_lines_are_dealt_out_once(spark, monkeypatch):
+    plans, saved = {}, line_dedup.saved
+
+    def noted(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, name)
+
+    monkeypatch.setattr(line_dedup, "saved", noted)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # such plans show which exchanges are used again
+    try:
+        line_dedup.repeated_lines(frame(spark, made_lines(random.Random(3))))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plans["line-texts"].count("Generate explode") == 1
